@@ -79,16 +79,22 @@ def respiratory_events(dictionary: ItemDictionary, tables: dict[str, DataFrame],
 
 
 def pivot_respiratory(events: DataFrame) -> DataFrame:
-    """One row per (hadm_id, time): each variable's winning value."""
+    """One row per (hadm_id, time): each variable's winning value.
+
+    Devices rank by category; a variable fed by several items takes the item
+    listed first in the sheet; remaining ties take the smallest value, so the
+    result does not depend on row order.
+    """
     var = F.col("variable")
     aggs = []
     for v in TEXT_VARIABLES:
         mine = var == F.lit(v)
         aggs.append(F.min_by(F.when(mine, F.col("text")),
-                             F.when(mine, F.struct(F.col("_rank"), F.col("_sheet_row")))).alias(v))
+                             F.when(mine, F.struct(F.col("_rank"), F.col("_sheet_row"), F.col("text")))).alias(v))
     for v in NUMERIC_VARIABLES:
         mine = var == F.lit(v)
-        aggs.append(F.min_by(F.when(mine, F.col("num")), F.when(mine, F.col("_sheet_row"))).alias(v))
+        aggs.append(F.min_by(F.when(mine, F.col("num")),
+                             F.when(mine, F.struct(F.col("_sheet_row"), F.col("num")))).alias(v))
     aggs.append(F.max((var == F.lit(TRACHEOSTOMY)).cast("int")).alias("_trach_value"))
     return events.groupBy("hadm_id", "time").agg(*aggs)
 

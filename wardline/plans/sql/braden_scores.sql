@@ -2,7 +2,7 @@
 -- Independent statement of the result, for tests: DuckDB over the source tables as views.
 WITH it AS (SELECT itemid, category AS cat, label FROM code_map WHERE sheet = 'assessment' AND itemid IS NOT NULL AND category IN ('braden_activity', 'braden_friction', 'braden_mobility', 'braden_moisture', 'braden_nutrition', 'braden_sensory') QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY sheet_row DESC) = 1),
   r AS (SELECT c.hadm_id, c.charttime, it.cat, it.label, c.value FROM chartevents c JOIN it ON c.itemid = it.itemid),
-  one AS (SELECT hadm_id, charttime, cat, arg_max(label, value) AS label, max(value) AS value
+  one AS (SELECT hadm_id, charttime, cat, coalesce(arg_max(label, value), max(label)) AS label, max(value) AS value
           FROM r GROUP BY hadm_id, charttime, cat),
   sc AS (SELECT *, CAST(CASE WHEN cat = 'braden_activity' AND value = 'Bedfast' THEN 1 WHEN cat = 'braden_activity' AND value = 'Chairfast' THEN 2 WHEN cat = 'braden_activity' AND value = 'Walks Occasionally' THEN 3 WHEN cat = 'braden_activity' AND value = 'Walks Frequently' THEN 4 WHEN cat = 'braden_friction' AND value = 'Problem' THEN 1 WHEN cat = 'braden_friction' AND value = 'Potential Problem' THEN 2 WHEN cat = 'braden_friction' AND value = 'No Apparent Problem' THEN 3 WHEN cat = 'braden_mobility' AND value = 'Completely Immobile' THEN 1 WHEN cat = 'braden_mobility' AND value = 'Very Limited' THEN 2 WHEN cat = 'braden_mobility' AND value = 'Slight Limitations' THEN 3 WHEN cat = 'braden_mobility' AND value = 'No Limitations' THEN 4 WHEN cat = 'braden_moisture' AND value = 'Consistently Moist' THEN 1 WHEN cat = 'braden_moisture' AND value = 'Moist' THEN 2 WHEN cat = 'braden_moisture' AND value = 'Occasionally Moist' THEN 3 WHEN cat = 'braden_moisture' AND value = 'Rarely Moist' THEN 4 WHEN cat = 'braden_nutrition' AND value = 'Very Poor' THEN 1 WHEN cat = 'braden_nutrition' AND value = 'Probably Inadequate' THEN 2 WHEN cat = 'braden_nutrition' AND value = 'Adequate' THEN 3 WHEN cat = 'braden_nutrition' AND value = 'Excellent' THEN 4 WHEN cat = 'braden_sensory' AND value = 'Completely Limited' THEN 1 WHEN cat = 'braden_sensory' AND value = 'Very Limited' THEN 2 WHEN cat = 'braden_sensory' AND value = 'Slight Impairment' THEN 3 WHEN cat = 'braden_sensory' AND value = 'No Impairment' THEN 4 END AS DOUBLE) AS score FROM one),
   tot AS (SELECT hadm_id, charttime, sum(score) AS total FROM sc GROUP BY hadm_id, charttime
