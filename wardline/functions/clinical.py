@@ -15,13 +15,25 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 FIRST_NUMBER = r"([0-9]+(\.[0-9]+)?)"
 
 
+def round_half_away(v: Column, digits: int) -> Column:
+    """Round a double to ``digits`` decimals, halves away from zero, on its
+    binary value scaled by ``10^digits`` (``round(x * 10^d) / 10^d``).
+
+    Spark's ``round`` on a double rounds the shortest decimal text of the
+    value, so 1.035 (binary 1.03499999...) would become 1.04; scaling first
+    rounds the value actually stored, giving 1.03.
+    """
+    scale = F.lit(float(10 ** digits))
+    return F.round(v * scale, 0) / scale
+
+
 def fahrenheit_to_celsius(f: Column) -> Column:
     """``round((f - 32) * 5 / 9, 1)``, halves away from zero."""
-    return F.round((f - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0), 1)
+    return round_half_away((f - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0), 1)
 
 
 def pounds_to_kg(lb: Column) -> Column:
-    return F.round(lb / F.lit(POUNDS_PER_KG), 1)
+    return round_half_away(lb / F.lit(POUNDS_PER_KG), 1)
 
 
 def normalize_fraction(v: Column) -> Column:
@@ -62,3 +74,14 @@ def is_decimal_text(text: Column) -> Column:
 def format_number(v: Column) -> Column:
     """A double as text the way results are written: ``5.0``, ``0.25``."""
     return v.cast("string")
+
+
+def exact_mean(c: Column, digits: int | None = None) -> Column:
+    """Mean of a double column summed in exact decimal arithmetic.
+
+    A floating-point sum depends on the order partial sums are combined, so a
+    rounded mean could change with the partitioning; the decimal sum does not.
+    The exact mean is converted to the nearest double, then optionally rounded.
+    """
+    mean = F.avg(c.cast("decimal(38,10)")).cast("double")
+    return round_half_away(mean, digits) if digits is not None else mean

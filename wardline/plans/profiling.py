@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.clinical import exact_mean
 from wardline.functions.text import frequency_string, strip_space
 from wardline.operators.dedup import find_duplicates
 from wardline.sources.catalog import Sources
@@ -36,7 +37,7 @@ def _numeric_profile(rows: DataFrame, value_col: str) -> DataFrame:
     return rows.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(value_col).cast("double").alias("value_min"),
-        F.round(F.avg(value_col), 2).alias("value_mean"),
+        exact_mean(F.col(value_col), 2).alias("value_mean"),
         F.max(value_col).cast("double").alias("value_max"))
 
 

@@ -2,7 +2,7 @@
 -- Independent statement of the result, for tests: DuckDB over the source tables as views.
 WITH 
   d AS (SELECT * FROM d_items WHERE linksto = 'chartevents'),
-  n AS (SELECT itemid, count(*) AS n_rows, min(valuenum) AS vmin, max(valuenum) AS vmax, round(avg(valuenum), 2) AS vmean
+  n AS (SELECT itemid, count(*) AS n_rows, min(valuenum) AS vmin, max(valuenum) AS vmax, round(CAST(avg(CAST(valuenum AS DECIMAL(38, 10))) AS DOUBLE), 2) AS vmean
         FROM chartevents WHERE itemid IN (SELECT itemid FROM d) GROUP BY itemid),
   tc AS (SELECT itemid, value, count(*) AS k FROM chartevents
          WHERE itemid IN (SELECT itemid FROM d) AND value IS NOT NULL AND value <> '' GROUP BY itemid, value),

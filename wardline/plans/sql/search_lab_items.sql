@@ -3,7 +3,7 @@
 WITH items AS (SELECT itemid, label, fluid, category FROM d_labitems
                WHERE lower(label) LIKE '%calcium%' AND fluid = 'Blood'),
   st AS (SELECT itemid, count(*) AS n_rows, min(valuenum) AS value_min, max(valuenum) AS value_max,
-                round(avg(valuenum), 2) AS value_mean
+                round(CAST(avg(CAST(valuenum AS DECIMAL(38, 10))) AS DOUBLE), 2) AS value_mean
          FROM labevents WHERE itemid IN (SELECT itemid FROM items) GROUP BY itemid),
   u AS (SELECT itemid, valueuom, count(*) AS n FROM labevents
         WHERE itemid IN (SELECT itemid FROM items) AND valueuom IS NOT NULL GROUP BY itemid, valueuom),
