@@ -28,8 +28,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def local_to_utc_sql(t: str, last_dst_year: int = DEFAULT_LAST_DST_YEAR) -> str:
+    """The conversion as a SQL expression over the column expression ``t``."""
+    start = f"next_day(make_date(year({t}), 3, 7), 'Sun')"
+    end = f"next_day(make_date(year({t}), 10, 31), 'Sun')"
+    has_dst = f"year({t}) <= {int(last_dst_year)}"
+    day = f"to_date({t})"
+    summer = (f"({has_dst} AND ({day} > {start} OR ({day} = {start} AND hour({t}) >= 3)) "
+              f"AND ({day} < {end} OR ({day} = {end} AND hour({t}) < 1)))")
+    return (f"CASE WHEN {t} IS NULL THEN CAST(NULL AS TIMESTAMP) "
+            f"WHEN {has_dst} AND {day} = {end} AND hour({t}) = 1 THEN CAST(NULL AS TIMESTAMP) "
+            f"WHEN {has_dst} AND {day} = {start} AND hour({t}) = 2 THEN "
+            f"make_timestamp_ltz(year({start}), month({start}), day({start}), 3, 0, CAST(0 AS DECIMAL(8,6)), '-04:00') "
+            f"ELSE make_timestamp_ltz(year({t}), month({t}), day({t}), hour({t}), minute({t}), "
+            f"date_part('SECOND', {t}), CASE WHEN {summer} THEN '-04:00' ELSE '-05:00' END) END")
+
+
 def local_to_utc(ts: Column | str, last_dst_year: int = DEFAULT_LAST_DST_YEAR) -> Column:
-    """US/Eastern wall time (``TIMESTAMP_NTZ``) -> UTC instant (``TIMESTAMP``)."""
+    """US/Eastern wall time (``TIMESTAMP_NTZ``) -> UTC instant (``TIMESTAMP``).
+
+    Given a column name the rule is one SQL expression (cheap to build);
+    given a computed column it is assembled from column functions.
+    """
+    if isinstance(ts, str):
+        return F.expr(local_to_utc_sql(f"`{ts}`", last_dst_year))
+    return local_to_utc_columns(ts, last_dst_year)
+
+
+def local_to_utc_columns(ts: Column | str, last_dst_year: int = DEFAULT_LAST_DST_YEAR) -> Column:
+    """:func:`local_to_utc` built from column functions."""
     t = _col(ts)
     year = F.year(t)
     day = F.to_date(t)

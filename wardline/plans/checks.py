@@ -36,8 +36,7 @@ def lab_vocabulary(codes: CodeMap) -> list[str]:
     """Allowed lab categories (the vocabulary sheet; bounded, collected)."""
     if not codes.small:
         raise ValueError("code_map exceeds its size ceiling")
-    rows = codes.sheet("lab_vocab").where(F.col("source_code").isNotNull()).select("source_code").distinct()
-    return sorted(r.source_code for r in rows.collect())
+    return codes.source_codes("lab_vocab")
 
 
 def lab_rules(vocabulary: list[str]) -> list[Rule]:

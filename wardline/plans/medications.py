@@ -96,7 +96,8 @@ def build_medication_admin_continuous(inputevents: DataFrame, d_items: DataFrame
     ev = ev.join(cats, ev["itemid"] == F.col("_c_item"), "left")
     ev = codes.lookup(ev, "med_category", "med_group", {"med_group": "category"})
     dictionary = ItemDictionary(d_items)
-    names = dictionary.hinted(d_items.select(F.col("itemid").alias("_d_item"), F.col("label").alias("med_name")))
+    names = dictionary.hinted(dictionary.local().select(F.col("itemid").alias("_d_item"),
+                                                        F.col("label").alias("med_name")))
     ev = ev.join(names, ev["itemid"] == F.col("_d_item"), "left")
     ev = dedup_drop_null_values(ev, ["hadm_id", "itemid", "time"], "dose")
     ev = dedup_drop_null_values(ev, ["hadm_id", "time", "med_category"], "dose")
@@ -140,8 +141,7 @@ def fuzzy_map_names(names: DataFrame, label_col: str, candidates: list[str], thr
 
 def fuzzy_map_medication_names(d_items: DataFrame, codes: CodeMap) -> DataFrame:
     """Suggest a medication group key for each infusion item name."""
-    vocab = [r[0] for r in codes.sheet("med_group").where(F.col("source_code").isNotNull())
-             .select(F.lower("source_code")).distinct().collect()]
+    vocab = sorted({code.lower() for code in codes.source_codes("med_group")})
     names = d_items.where(F.col("linksto") == F.lit("inputevents")).select("itemid", "label")
     return fuzzy_map_names(names, "label", vocab).select("itemid", "label", "matched_category", "best_score")
 

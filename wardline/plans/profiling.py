@@ -16,7 +16,7 @@ from wardline.functions.text import frequency_string, strip_space
 from wardline.operators.dedup import find_duplicates
 from wardline.sources.catalog import Sources
 from wardline.sources.events import ItemDictionary, fetch_routed_events
-from wardline.sources.mappings import CodeMap, latest_per_key
+from wardline.sources.mappings import CodeMap
 
 PROFILE_COLUMNS = ["itemid", "label", "abbreviation", "linksto", "category", "unitname", "param_type",
                    "n_rows", "value_min", "value_mean", "value_max", "top_values"]
@@ -42,7 +42,7 @@ def _numeric_profile(rows: DataFrame, value_col: str) -> DataFrame:
 
 
 def _items(dictionary: ItemDictionary, linksto: str, item_filter: Column | None) -> DataFrame:
-    items = dictionary.df.where(F.col("linksto") == F.lit(linksto))
+    items = dictionary.local().where(F.col("linksto") == F.lit(linksto))
     return items.where(item_filter) if item_filter is not None else items
 
 
@@ -50,7 +50,7 @@ def _item_ids(dictionary: ItemDictionary, items: DataFrame) -> list[int]:
     """Item ids of a dictionary subset (collected only under the proven size bound)."""
     if not dictionary.small:
         raise ValueError("item dictionary exceeds its size ceiling")
-    return sorted(int(r.itemid) for r in items.select("itemid").distinct().collect())
+    return sorted({int(r.itemid) for r in items.select("itemid").collect() if r.itemid is not None})
 
 
 def profile_chart_items(d_items: DataFrame, chartevents: DataFrame, item_filter: Column | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def top_items_by_count(chartevents: DataFrame, d_items: DataFrame, k: int = 20)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("n_rows").desc(), F.col("itemid").asc())).cast("int"))
     dictionary = ItemDictionary(d_items)
-    labels = dictionary.hinted(d_items.select(F.col("itemid").alias("_d_item"), "label"))
+    labels = dictionary.hinted(dictionary.local().select(F.col("itemid").alias("_d_item"), "label"))
     j = ranked.join(labels, ranked["itemid"] == F.col("_d_item"), "left")
     return j.select("rank", "itemid", "label", F.col("n_rows").cast("long")).orderBy("rank")
 
@@ -175,7 +175,8 @@ def mapping_sheet_counts(code_map: DataFrame, d_items: DataFrame, tables: dict[s
     other_ids = [i for i in ids if len(str(abs(i))) != 5]
     parts = [tables["labevents"].where(F.col("itemid").isin(lab_ids)).groupBy("itemid")
              .agg(F.count(F.lit(1)).alias("n")).withColumn("_table", F.lit("labevents"))]
-    routes = ItemDictionary(d_items).routes(other_ids)
+    dictionary = ItemDictionary(d_items)
+    routes = dictionary.routes(other_ids)
     for name in EVENT_TABLES:
         if routes.get(name):
             parts.append(tables[name].where(F.col("itemid").isin(routes[name])).groupBy("itemid")
@@ -183,7 +184,8 @@ def mapping_sheet_counts(code_map: DataFrame, d_items: DataFrame, tables: dict[s
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    route = F.broadcast(d_items.select(F.col("itemid").alias("_r_item"), F.col("linksto").alias("_linksto")))
+    route = dictionary.hinted(dictionary.local().select(F.col("itemid").alias("_r_item"),
+                                                        F.col("linksto").alias("_linksto")))
     items = item_rows.join(route, item_rows["itemid"] == F.col("_r_item"), "left")
     items = items.withColumn("_table", F.when(F.length(F.abs(F.col("itemid")).cast("string")) == 5,
                                               F.lit("labevents")).otherwise(F.col("_linksto")))
@@ -270,7 +272,7 @@ def crrt_events(chartevents: DataFrame, codes: CodeMap) -> DataFrame:
     """Chart rows of the continuous renal replacement items with their variable names."""
     cond = (F.col("subcategory") == F.lit("crrt")) & F.col("category").isNotNull()
     ids = codes.item_ids("dialysis", cond)
-    items = latest_per_key(codes.item_rows("dialysis", cond), "itemid").select(
+    items = codes.latest_items("dialysis", cond).select(
         F.col("itemid").alias("_item"), F.col("category").alias("crrt_variable"))
     rows = chartevents.where(F.col("itemid").isin(ids))
     j = rows.join(F.broadcast(items), rows["itemid"] == F.col("_item"), "inner")

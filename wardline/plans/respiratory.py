@@ -128,7 +128,7 @@ def build_respiratory_support(chartevents: DataFrame, procedureevents: DataFrame
 def tracheostomy_onset(local: DataFrame) -> DataFrame:
     """First tracheostomy time per hospitalization (UTC) and its row count."""
     t = local.where(F.col(TRACHEOSTOMY))
-    first = F.min_by(local_to_utc(F.col("time")), F.col("time"))
+    first = F.min_by(local_to_utc("time"), F.col("time"))
     return t.groupBy("hadm_id").agg(first.alias("onset_dttm"), F.count(F.lit(1)).alias("rows_after")) \
         .select(id_text("hadm_id").alias("hospitalization_id"), "onset_dttm",
                 F.col("rows_after").cast("long"))

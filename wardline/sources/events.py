@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.sources.local import local_frame
+
 DICTIONARY_MAX_ROWS = 1_000_000
 
 # Which column holds the event time and the number in each bedside table.
@@ -20,21 +22,38 @@ ROUTED_TABLES = ("chartevents", "procedureevents", "inputevents")
 
 
 class ItemDictionary:
-    """The bedside item dictionary (``d_items``) with a proven size bound."""
+    """The bedside item dictionary (``d_items``) with a proven size bound.
+
+    When within the ceiling it is collected once; routes and id lists are
+    derived on the driver and the dictionary joins as a local relation.
+    """
 
     def __init__(self, d_items: DataFrame, max_rows: int = DICTIONARY_MAX_ROWS):
         self.df = d_items
         self.max_rows = max_rows
-        self._small: bool | None = None
+        self._rows = None
+        self._checked = False
+        self._local: DataFrame | None = None
 
     @property
     def small(self) -> bool:
-        if self._small is None:
-            self._small = self.df.limit(self.max_rows + 1).count() <= self.max_rows
-        return self._small
+        if not self._checked:
+            rows = self.df.limit(self.max_rows + 1).collect()
+            self._rows = rows if len(rows) <= self.max_rows else None
+            self._checked = True
+        return self._rows is not None
+
+    def local(self) -> DataFrame:
+        """The dictionary as a local relation (small) or the table itself."""
+        if not self.small:
+            return self.df
+        if self._local is None:
+            self._local = local_frame(self.df.sparkSession, self._rows, self.df.schema)
+        return self._local
 
     def hinted(self, df: DataFrame | None = None) -> DataFrame:
-        df = self.df if df is None else df
+        """``df`` (default: the dictionary) marked for broadcast when the bound holds."""
+        df = self.local() if df is None else df
         return F.broadcast(df) if self.small else df
 
     def routes(self, item_ids: Iterable[int]) -> dict[str, list[int]]:
@@ -42,22 +61,22 @@ class ItemDictionary:
 
         Ids absent from the dictionary are dropped.
         """
-        ids = sorted({int(i) for i in item_ids})
+        ids = {int(i) for i in item_ids}
         if not ids:
             return {}
         if not self.small:
             raise ValueError("item dictionary exceeds its size ceiling")
-        rows = (self.df.where(F.col("itemid").isin(ids))
-                .select("itemid", "linksto").distinct().collect())
-        out: dict[str, list[int]] = {}
-        for r in rows:
-            out.setdefault(r.linksto, []).append(int(r.itemid))
+        out: dict[str, set[int]] = {}
+        for r in self._rows:
+            if r["itemid"] is not None and int(r["itemid"]) in ids and r["linksto"] is not None:
+                out.setdefault(r["linksto"], set()).add(int(r["itemid"]))
         return {k: sorted(v) for k, v in out.items()}
 
     def ids_where(self, cond) -> list[int]:
         if not self.small:
             raise ValueError("item dictionary exceeds its size ceiling")
-        return sorted(int(r.itemid) for r in self.df.where(cond).select("itemid").distinct().collect())
+        return sorted({int(r["itemid"]) for r in self.local().where(cond).select("itemid").collect()
+                       if r["itemid"] is not None})
 
 
 def routed_event_rows(table_name: str, df: DataFrame, item_ids: list[int]) -> DataFrame:
@@ -101,7 +120,7 @@ def fetch_routed_events(dictionary: ItemDictionary, tables: dict[str, DataFrame]
     events = parts[0]
     for p in parts[1:]:
         events = events.unionByName(p)
-    labels = dictionary.hinted(dictionary.df.select(F.col("itemid").alias("_d_itemid"), "label"))
+    labels = dictionary.hinted(dictionary.local().select(F.col("itemid").alias("_d_itemid"), "label"))
     joined = events.join(labels, events["itemid"] == labels["_d_itemid"], "left")
     return joined.select("source_table", "hadm_id", "stay_id", "itemid", "label", "time",
                          "value", "valuenum", "valueuom")

@@ -2,24 +2,28 @@
 
 The sheets are hand-curated spreadsheets: keys repeat (the later ``sheet_row``
 wins), rows may lack a key, footer rows carry only a label. They are small and
-of fixed size, so :class:`CodeMap` proves that bound once (a row count with a
-ceiling) and may then
+of fixed size, so :class:`CodeMap` proves that bound once -- it collects at
+most ``max_rows + 1`` rows -- and then
 
-* collect item lists to the driver, so that ``isin`` filters are pushed into
+* derives item lists on the driver, so that ``isin`` filters are pushed into
   the Parquet scans of the event tables, and
-* broadcast per-key lookup tables into joins with the event tables.
+* builds per-key lookup tables as local relations, which the planner
+  broadcasts into joins with the event tables without scanning or shuffling
+  the sheet again.
 
-When the table is larger than the ceiling, lookups fall back to ordinary
-shuffle joins and item filters to semi joins.
+When the table is larger than the ceiling, every method falls back to plain
+DataFrame operations (aggregations and ordinary shuffle joins).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardline.sources.local import local_frame
+
 # Decision labels of the sheets.
 NO_MAPPING = "NO MAPPING"
 UNSURE = "UNSURE"
@@ -57,47 +61,87 @@ class CodeMap:
     def __init__(self, df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS):
         self.df = df
         self.max_rows = max_rows
-        self._small: bool | None = None
+        self._rows: list[Row] | None = None
+        self._checked = False
+        self._local: DataFrame | None = None
+
+    # -- the size bound -----------------------------------------------------------
+    def _collect(self) -> None:
+        if not self._checked:
+            rows = self.df.limit(self.max_rows + 1).collect()
+            self._rows = rows if len(rows) <= self.max_rows else None
+            self._checked = True
 
     @property
     def small(self) -> bool:
-        """Whether the table is within the row ceiling (checked once, lazily)."""
-        if self._small is None:
-            self._small = self.df.limit(self.max_rows + 1).count() <= self.max_rows
-        return self._small
-
-    def _hint(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
-
+        """Whether the table is within the row ceiling (checked once)."""
+        self._collect()
+        return self._rows is not None
+
+    def _local_df(self) -> DataFrame:
+        if self._local is None:
+            self._local = local_frame(self.df.sparkSession, self._rows, self.df.schema)
+        return self._local
+
+    def _source(self) -> DataFrame:
+        """The sheet rows as a local relation when small, else the table itself."""
+        return self._local_df() if self.small else self.df
+
+    def _rows_where(self, cond: Column) -> list[Row]:
+        """Rows of the (small) table matching ``cond``; filters over a local
+        relation are evaluated while planning, without a job."""
+        return self._local_df().where(cond).collect()
+
+    def _latest_local(self, rows: list[Row], key: str) -> DataFrame:
+        best: dict = {}
+        for r in rows:
+            k = r[key]
+            if k not in best or r["sheet_row"] > best[k]["sheet_row"]:
+                best[k] = r
+        return local_frame(self.df.sparkSession, list(best.values()), self.df.schema)
+
+    # -- sheets -------------------------------------------------------------------
     def sheet(self, name: str) -> DataFrame:
-        return self.df.where(F.col("sheet") == F.lit(name))
+        return self._source().where(F.col("sheet") == F.lit(name))
 
-    # -- item lists --------------------------------------------------------------
     def item_rows(self, name: str, where: Column | None = None) -> DataFrame:
         rows = self.sheet(name).where(F.col("itemid").isNotNull())
         return rows.where(where) if where is not None else rows
 
+    def _cond(self, name: str, key: str, where: Column | None) -> Column:
+        cond = (F.col("sheet") == F.lit(name)) & F.col(key).isNotNull()
+        return cond & where if where is not None else cond
+
     def item_ids(self, name: str, where: Column | None = None) -> list[int]:
-        """Distinct item ids of a sheet (optionally filtered), collected.
+        """Distinct item ids of a sheet (optionally filtered).
 
         Raises when the sheet is beyond the proven size ceiling; callers that
         must scale past it use :meth:`item_rows` in a semi join instead.
         """
         if not self.small:
             raise ValueError("code_map exceeds its size ceiling; use item_rows() in a join")
-        rows = self.item_rows(name, where).select("itemid").distinct().collect()
-        return sorted(int(r.itemid) for r in rows)
+        return sorted({int(r["itemid"]) for r in self._rows_where(self._cond(name, "itemid", where))})
 
     def latest_items(self, name: str, where: Column | None = None) -> DataFrame:
         """Per item id of a sheet the latest row (after ``where``), ready to broadcast."""
-        return self._hint(latest_per_key(self.item_rows(name, where), "itemid"))
+        if self.small:
+            return self._latest_local(self._rows_where(self._cond(name, "itemid", where)), "itemid")
+        return latest_per_key(self.item_rows(name, where), "itemid")
 
-    # -- text lookups ------------------------------------------------------------
+    def source_codes(self, name: str) -> list[str]:
+        """Distinct text keys of a sheet."""
+        if not self.small:
+            raise ValueError("code_map exceeds its size ceiling")
+        return sorted({r["source_code"] for r in self._rows_where(self._cond(name, "source_code", None))})
+
+    # -- text lookups -------------------------------------------------------------
     def lookup_table(self, name: str, key: str = "source_code", where: Column | None = None) -> DataFrame:
+        if self.small:
+            return self._latest_local(self._rows_where(self._cond(name, key, where)), key)
         rows = self.sheet(name).where(F.col(key).isNotNull())
         if where is not None:
             rows = rows.where(where)
-        return self._hint(latest_per_key(rows, key))
+        return latest_per_key(rows, key)
 
     def lookup(self, df: DataFrame, on: Column | str, sheet: str, values: dict[str, str],
                key: str = "source_code") -> DataFrame:
@@ -107,17 +151,12 @@ class CodeMap:
         give nulls. Text is compared exactly (case and spaces matter).
         """
         on_col = F.col(on) if isinstance(on, str) else on
-        tag = f"_lk_{sheet}_{abs(hash((sheet, key, tuple(values.items())))) % 10**8}"
+        tag = f"_lk_{sheet}_{'_'.join(values)}"
         table = self.lookup_table(sheet, key).select(
             F.col(key).alias(f"{tag}_key"),
             *[F.col(src).alias(out) for out, src in values.items()],
         )
+        if self.small:
+            table = F.broadcast(table)
         joined = df.join(table, on_col == F.col(f"{tag}_key"), "left")
         return joined.drop(f"{tag}_key")
-
-    def collect_lookup(self, name: str, key: str = "source_code", value: str = "category") -> dict:
-        """Small sheet as a Python dict (latest row per key wins)."""
-        if not self.small:
-            raise ValueError("code_map exceeds its size ceiling")
-        rows = self.lookup_table(name, key).select(key, value).collect()
-        return {r[0]: r[1] for r in rows}
