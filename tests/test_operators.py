@@ -156,3 +156,52 @@ def test_validation_report_and_failure_cases(spark):
                    ("set_equals", "cat"): (2, False)}
     cases = sorted((r["rule"], r["failure_value"]) for r in failure_cases(df, rules[:3], ["id"]).collect())
     assert cases == [("in_range", "1.5"), ("in_set", "Y"), ("not_null", None)]
+
+
+def test_next_in_order_and_sequence_number_equal_window_functions(spark):
+    from wardline.operators.temporal import next_in_order, sequence_number
+    df = spark.createDataFrame(_random_events(4), "k int, t timestamp_ntz, i int, v double")
+    w = Window.partitionBy("k").orderBy("t", "i")
+    got = next_in_order(df, ["k"], ["t", "i"], day_bucket("t"), ["v"], prefix="n_")
+    want = df.withColumn("n_v", F.lead("v").over(w))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    got = sequence_number(df, ["k"], ["t", "i"], day_bucket("t"))
+    want = df.withColumn("seq", F.row_number().over(w).cast("long"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_reshaping(spark):
+    from wardline.operators.reshape import melt, melt_matching, pivot_count, pivot_first, pivot_strict
+    df = spark.createDataFrame([(1, "a", 10, 2), (1, "a", 11, 1), (1, "b", None, 3), (2, "b", 5, 1)],
+                               "k int, c string, v int, o int")
+    first = {r["k"]: (r["a"], r["b"], r["z"]) for r in pivot_first(df, ["k"], "c", "v", ["a", "b", "z"], ["o"])
+             .collect()}
+    assert first == {1: (11, None, None), 2: (None, 5, None)}
+    counts = {r["k"]: (r["a"], r["b"]) for r in pivot_count(df, ["k"], "c", "v", ["a", "b"]).collect()}
+    assert counts == {1: (2, 0), 2: (0, 1)}
+    try:
+        pivot_strict(df, ["k"], "c", "v", ["a", "b"]).collect()
+        raise AssertionError("expected a failure")
+    except Exception as e:
+        assert "repeated pivot cell" in str(e)
+    ok = pivot_strict(df.where("o <> 2"), ["k"], "c", "v", ["a", "b"])
+    assert sorted(tuple(r) for r in ok.collect()) == [(1, 11, None), (2, None, 5)]
+    wide = spark.createDataFrame([(1, 2.0, None, "x")], "k int, a_set double, b_set double, note string")
+    assert melt(wide, ["k"], ["a_set", "b_set"]).count() == 2
+    assert [tuple(r) for r in melt_matching(wide, ["k"], r"_set$").collect()] == [(1, "a_set", 2.0)]
+
+
+def test_profiles(spark):
+    from wardline.operators.profile import frequency_strings, histogram, null_profile, numeric_summary, value_counts
+    df = spark.createDataFrame([("g", 1.0, "x"), ("g", 3.0, "y"), ("g", None, "x"), (None, 5.0, ""),
+                                (None, 5.0, None)], "grp string, v double, t string")
+    assert [tuple(r) for r in value_counts(df, ["t"]).collect()] == [("x", 2), ("", 1), ("y", 1)]
+    s = {r["grp"]: (r["n_values"], r["value_min"], r["value_mean"], r["value_max"])
+         for r in numeric_summary(df, ["grp"], "v").collect()}
+    assert s == {"g": (2, 1.0, 2.0, 3.0), None: (2, 5.0, 5.0, 5.0)}
+    f = {r["grp"]: r["top_values"] for r in frequency_strings(df, ["grp"], "t").collect()}
+    assert f == {"g": "x: 2, y: 1"}
+    n = {(r["column_name"]): (r["rows"], r["nulls"]) for r in null_profile(df, ["v", "t"]).collect()}
+    assert n == {"v": (5, 1), "t": (5, 1)}
+    h = sorted((r["grp"] or "", r["bin"], r["n"]) for r in histogram(df, ["grp"], "v", bins=2).collect())
+    assert h == [("", 0, 2), ("g", 0, 1), ("g", 1, 1)]

@@ -41,3 +41,53 @@ def test_build_reports_each_table_and_continues(spark, data_root, scratch):
     rebuilt = {r["table_name"]: r["rows_written"] for r in build_tables(spark, root, out, ["adt"]).collect()}
     assert rebuilt["adt"] == report["adt"]["rows_written"]
     assert spark.read.parquet(os.path.join(out, "adt.parquet")).where(F.col("in_dttm").isNull()).count() >= 0
+
+
+def test_stage_from_gzip_csv_exports(spark, data_root, scratch):
+    import gzip
+
+    root = os.path.join(data_root, "sf0.001")
+    exports = os.path.join(scratch, "exports")
+    os.makedirs(exports)
+    # write the two tables as compressed CSV exports with a header
+    for name in ("transfers", "admissions"):
+        df = read_source(spark, root, name)
+        pdf = df.toPandas()
+        for field in df.schema.fields:
+            c = field.name
+            if str(pdf[c].dtype).startswith("datetime"):
+                pdf[c] = pdf[c].dt.strftime("%Y-%m-%d %H:%M:%S")
+            elif field.dataType.typeName() in ("long", "integer"):
+                pdf[c] = pdf[c].astype("Int64")
+        with gzip.open(os.path.join(exports, f"{name}.csv.gz"), "wt") as f:
+            pdf.to_csv(f, index=False)
+    target = os.path.join(scratch, "staged")
+    report = {r["table_name"]: r for r in stage_source_tables(spark, exports, target,
+                                                              tables=["transfers", "admissions"],
+                                                              source_format="csv").collect()}
+    for name in ("transfers", "admissions"):
+        assert report[name]["rows_written"] == report[name]["rows_read"] > 0
+        staged = spark.read.parquet(table_path(target, name))
+        original = read_source(spark, root, name)
+        assert staged.exceptAll(original).count() == 0 and original.exceptAll(staged).count() == 0
+
+
+def test_mapping_sheet_from_spreadsheet_export(spark, scratch):
+    from wardline.sources.catalog import read_mapping_sheet
+    path = os.path.join(scratch, "sheet.csv")
+    # made-up sheet: a repeated key, a cell with a line break, a footer row
+    with open(path, "w") as f:
+        f.write('item id,label,variable,decision\n'
+                '111,"Glucose\n(serum)",glucose,"TO MAP, AS IS"\n'
+                '222,Sodium,sodium,NO MAPPING\n'
+                '111,Glucose,glucose_serum,"TO MAP, AS IS"\n'
+                ',Total rows reviewed,,\n')
+    df = read_mapping_sheet(spark, path, "labs", {"itemid": "item id", "label": "label", "category": "variable",
+                                                  "decision": "decision"})
+    rows = [(r["sheet_row"], r["itemid"], r["label"], r["category"], r["decision"]) for r in
+            df.orderBy("sheet_row").collect()]
+    assert rows == [(2, 111, "Glucose\n(serum)", "glucose", "TO MAP, AS IS"), (3, 222, "Sodium", "sodium", "NO MAPPING"),
+                    (4, 111, "Glucose", "glucose_serum", "TO MAP, AS IS"), (5, None, "Total rows reviewed", None, None)]
+    from wardline.sources.mappings import CodeMap
+    latest = CodeMap(df).latest_items("labs").where("itemid = 111").first()
+    assert latest["category"] == "glucose_serum"

@@ -23,13 +23,12 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 def find_duplicates(df: DataFrame, keys: Sequence[str], count_col: str = "group_rows") -> DataFrame:
     """Every row whose key occurs more than once, with the size of its group.
 
-    Nulls compare equal. Implemented as a key count joined back (null-safe),
-    so the count itself is a partial aggregate.
+    Nulls compare equal. A window count over the key: one scan, one shuffle
+    of the rows by a fine-grained key (a key group is small even when an
+    entity is large).
     """
-    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-              .where(F.col(count_col) > 1))
-    cond = [df[k].eqNullSafe(counts[k]) for k in keys]
-    return df.join(counts, cond, "inner").select(df["*"], counts[count_col])
+    counted = df.withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return counted.where(F.col(count_col) > 1)
 
 
 def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] | None = None) -> DataFrame:

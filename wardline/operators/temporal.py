@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.session import shared
+
 EPOCH = "1970-01-01"
 
 
@@ -46,7 +48,7 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     """
     packed = F.struct(*[F.col(c).alias(c) for c in columns])
     order_cols = _cols(order)
-    d = df.withColumn("_bkt", bucket)
+    d = shared(df.withColumn("_bkt", bucket))
     within = Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)
     d = d.withColumn("_prev_in", F.lag(packed).over(within))
     tails = (d.groupBy(*keys, "_bkt")
@@ -62,6 +64,46 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     return out
 
 
+def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                  bucket: Column, columns: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Attach the values of the immediately following row per ``keys``
+    (``lead``), windowed per (key, bucket) like :func:`previous_in_order`; the
+    last row of a bucket takes the first row of the next non-empty bucket."""
+    packed = F.struct(*[F.col(c).alias(c) for c in columns])
+    order_cols = _cols(order)
+    d = shared(df.withColumn("_bkt", bucket))
+    within = Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)
+    d = d.withColumn("_next_in", F.lead(packed).over(within))
+    heads = (d.groupBy(*keys, "_bkt")
+             .agg(F.min_by(packed, F.struct(*order_cols)).alias("_head")))
+    across = Window.partitionBy(*keys).orderBy("_bkt")
+    heads = (heads.withColumn("_next_head", F.lead("_head").over(across))
+             .select(*[F.col(k).alias(f"_h_{k}") for k in keys], F.col("_bkt").alias("_h_bkt"), "_next_head"))
+    cond = [d[k].eqNullSafe(heads[f"_h_{k}"]) for k in keys] + [d["_bkt"] == heads["_h_bkt"]]
+    joined = d.join(heads, cond, "left")
+    nxt = F.coalesce(F.col("_next_in"), F.col("_next_head"))
+    return joined.select(*[F.col(c) for c in df.columns], *[nxt[c].alias(f"{prefix}{c}") for c in columns])
+
+
+def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: Column,
+                    out_col: str = "seq") -> DataFrame:
+    """1-based position of each row in ``order`` per ``keys`` (``row_number``).
+
+    Numbered per (key, bucket), then shifted by the row count of the key's
+    earlier buckets, taken from a one-row-per-bucket summary.
+    """
+    order_cols = _cols(order)
+    d = shared(df.withColumn("_bkt", bucket))
+    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)))
+    counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_bkt").alias("_c_bkt"), "_off"))
+    cond = [d[k].eqNullSafe(offsets[f"_c_{k}"]) for k in keys] + [d["_bkt"] == offsets["_c_bkt"]]
+    joined = d.join(offsets, cond, "left")
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.col("_rn")).cast("long").alias(out_col))
+
+
 def sticky_flag(df: DataFrame, keys: Sequence[str], order_col: str, flag: Column, out_col: str) -> DataFrame:
     """``out_col`` is true from the first row (by ``order_col``) where ``flag`` holds,
     onward, per key; false before it and for keys where it never holds.
@@ -69,6 +111,7 @@ def sticky_flag(df: DataFrame, keys: Sequence[str], order_col: str, flag: Column
     Computed as a per-key onset (a partial aggregate) joined back, so no
     entity is sorted in a single task.
     """
+    df = shared(df)
     onset = (df.where(flag).groupBy(*keys)
              .agg(F.min(order_col).alias("_onset"))
              .select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_onset"))

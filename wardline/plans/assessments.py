@@ -17,6 +17,7 @@ from wardline.functions.clinical import leading_score
 from wardline.functions.time import local_to_utc
 from wardline.operators.temporal import day_bucket, previous_in_order
 from wardline.plans.schemas import ASSESSMENT_ROWS_DDL, conform, conform_output, id_text
+from wardline.session import shared
 from wardline.sources.catalog import Sources
 from wardline.sources.mappings import CodeMap
 
@@ -267,9 +268,13 @@ def cpot_scores(chartevents: DataFrame, codes: CodeMap) -> DataFrame:
 
 def build_patient_assessments(chartevents: DataFrame, icustays: DataFrame, codes: CodeMap) -> DataFrame:
     """Coma, sedation, skin, delirium and breathing-trial rows with their assessment group."""
-    parts = [gcs_scores(chartevents, icustays, codes), rass_scores(chartevents, codes),
-             braden_scores(chartevents, codes), cam_icu_scores(chartevents, codes),
-             sbt_results(chartevents, codes)]
+    # One scan of the chart events for all five scores.
+    categories = ([c[0] for c in GCS_COMPONENTS] + ["rass"] + list(BRADEN_SCALES) + list(CAM_FEATURES)
+                  + [SBT_PASS_FAIL, SBT_REASON])
+    ids = codes.item_ids("assessment", F.col("category").isin(*categories))
+    rows = shared(chartevents.where(F.col("itemid").isin(ids)))
+    parts = [gcs_scores(rows, icustays, codes), rass_scores(rows, codes), braden_scores(rows, codes),
+             cam_icu_scores(rows, codes), sbt_results(rows, codes)]
     allrows = parts[0]
     for p in parts[1:]:
         allrows = allrows.unionByName(p)

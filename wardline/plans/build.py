@@ -21,7 +21,7 @@ from wardline.plans.position import build_position
 from wardline.plans.respiratory import build_respiratory_support
 from wardline.plans.schemas import STANDARD_TABLES
 from wardline.plans.vitals import build_vitals
-from wardline.session import scratch_path
+from wardline.session import release_shared, scratch_path
 from wardline.sources.catalog import Sources
 from wardline.sources.mappings import CodeMap
 from wardline.sources.staging import stage_source_tables, write_table
@@ -67,6 +67,8 @@ def build_tables(spark: SparkSession, source_root: str, output_root: str,
         except Exception:
             log.exception("building %s failed", name)
             report.append((name, "failed", 0))
+        finally:
+            release_shared()
     return spark.createDataFrame(report, BUILD_REPORT_DDL)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import interval_join, intervals_with_match, merge_with_provenance
+from wardline.session import shared
 from wardline.sources.catalog import Sources
 from wardline.sources.events import ItemDictionary
 from wardline.sources.mappings import CodeMap
@@ -77,9 +78,9 @@ def interval_coverage(procedureevents: DataFrame, chartevents: DataFrame, proc_i
     match counts are computed once per (admission, time) and weighted by the
     number of rows there.
     """
-    procs = _procedures(procedureevents, proc_items).select("orderid", "hadm_id", "starttime", "endtime")
-    chart = _chart(chartevents, chart_items)
-    points = chart.groupBy("hadm_id", "charttime").agg(F.count(F.lit(1)).alias("_rows"))
+    procs = shared(_procedures(procedureevents, proc_items).select("orderid", "hadm_id", "starttime", "endtime"))
+    points = shared(_chart(chartevents, chart_items).groupBy("hadm_id", "charttime")
+                    .agg(F.count(F.lit(1)).alias("_rows")))
     matched_pts = interval_join(points.where(F.col("hadm_id").isNotNull()), procs.select(
         "hadm_id", F.col("starttime").alias("_start"), F.col("endtime").alias("_end")),
         "hadm_id", "charttime", "_start", "_end", buffer_seconds)
@@ -87,8 +88,8 @@ def interval_coverage(procedureevents: DataFrame, chartevents: DataFrame, proc_i
         F.first("_rows").alias("_rows"), F.count(F.lit(1)).alias("_k"))
     point_stats = per_point.agg(F.sum("_rows").alias("points_matched"),
                                 F.sum(F.when(F.col("_k") >= 2, F.col("_rows"))).alias("points_multi"))
-    total_points = chart.agg(F.count(F.lit(1)).alias("points"))
-    matched_ids = intervals_with_match(procs, chart, "hadm_id", "charttime", "starttime", "endtime", "orderid",
+    total_points = points.agg(F.sum("_rows").alias("points"))
+    matched_ids = intervals_with_match(procs, points, "hadm_id", "charttime", "starttime", "endtime", "orderid",
                                        buffer_seconds)
     flagged = procs.join(matched_ids.withColumn("_m", F.lit(1)), "orderid", "left")
     interval_stats = flagged.agg(F.count(F.lit(1)).alias("intervals"),

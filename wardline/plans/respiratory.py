@@ -18,8 +18,10 @@ from wardline.functions.clinical import normalize_fraction
 from wardline.functions.text import strip_space
 from wardline.functions.time import local_to_utc
 from wardline.operators.dedup import rank_by_list
+from wardline.operators.profile import histogram
 from wardline.operators.temporal import sticky_flag
 from wardline.plans.schemas import conform_output, id_text
+from wardline.session import shared
 from wardline.sources.catalog import Sources
 from wardline.sources.events import ItemDictionary, fetch_routed_events
 from wardline.sources.mappings import CodeMap
@@ -149,25 +151,13 @@ def empty_respiratory_rows(table: DataFrame) -> DataFrame:
 def respiratory_histogram(table: DataFrame, bins: int = 20) -> DataFrame:
     """Histogram of every numeric column per (device_category, mode_category).
 
-    The per-group ranges are one row per (variable, device, mode) -- bounded
-    by the variable count and the two category vocabularies -- and are
-    broadcast back to the long values.
+    The values are unpivoted to (variable, device, mode, v); the per-group
+    ranges are one row per (variable, device, mode), bounded by the variable
+    count and the two category vocabularies.
     """
-    long = (table.unpivot(["device_category", "mode_category"], list(NUMERIC_VARIABLES), "variable", "v")
-            .where(F.col("v").isNotNull()))
-    groups = ["variable", "device_category", "mode_category"]
-    ranges = long.groupBy(*groups).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    r = ranges.select(*[F.col(g).alias(f"_r_{g}") for g in groups], "lo", "hi")
-    cond = [long[g].eqNullSafe(r[f"_r_{g}"]) for g in groups]
-    j = long.join(F.broadcast(r), cond, "inner")
-    width = F.col("hi") - F.col("lo")
-    b = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor(F.lit(float(bins)) * (F.col("v") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
-    counted = j.withColumn("bin", b).groupBy(*groups, "bin", "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
-    return counted.select(*groups, "bin",
-                          (F.col("lo") + F.col("bin") * width / F.lit(float(bins))).alias("bin_low"),
-                          (F.col("lo") + (F.col("bin") + 1) * width / F.lit(float(bins))).alias("bin_high"),
-                          F.col("n").cast("long"))
+    long = shared(table.unpivot(["device_category", "mode_category"], list(NUMERIC_VARIABLES), "variable", "v")
+                  .where(F.col("v").isNotNull()))
+    return histogram(long, ["variable", "device_category", "mode_category"], "v", bins)
 
 
 def device_conflicts(chartevents: DataFrame, codes: CodeMap) -> DataFrame:

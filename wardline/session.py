@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job over event tables benefits from. Adaptive execution re-plans
 # joins from runtime sizes and splits skewed shuffle partitions.
@@ -72,3 +73,28 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+_SHARED: list[DataFrame] = []
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Mark an intermediate that feeds two branches of one plan for reuse.
+
+    Catalyst prunes columns per branch, so two uses of one intermediate are
+    planned as two different subtrees and computed twice (including their
+    scans). Persisting it (memory, spilling to disk; recomputed from lineage
+    if an executor is lost) makes both branches read one materialisation.
+    """
+    _SHARED.append(df)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def release_shared() -> None:
+    """Drop the materialisations made by :func:`shared` so far.
+
+    Call after the results that used them have been written (the table
+    build, each stream micro-batch and the timing script do).
+    """
+    while _SHARED:
+        _SHARED.pop().unpersist()

@@ -9,7 +9,7 @@ friends still reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -86,6 +86,46 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform_to_schema(df, source_schema(name))
 
 
+def csv_path(root: str, name: str, compressed: bool = True) -> str:
+    """Location of a raw export: ``<name>.csv.gz`` (or ``<name>.csv``)."""
+    return f"{root.rstrip('/')}/{name}.csv{'.gz' if compressed else ''}"
+
+
+def read_source_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a raw CSV export (with header) of a source table with its declared
+    schema; times are read as zone-less values. Gzip files are not
+    splittable, so each file is one task until the data is repartitioned."""
+    schema = source_schema(name)
+    df = (spark.read.schema(schema)
+          .option("header", True)
+          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+          .option("mode", "PERMISSIVE")
+          .csv(path))
+    return conform_to_schema(df, schema)
+
+
+def read_mapping_sheet(spark: SparkSession, path: str, sheet: str, columns: dict[str, str],
+                       first_row: int = 2) -> DataFrame:
+    """Load a mapping spreadsheet exported as CSV into the code-map layout.
+
+    ``columns`` maps code-map columns (``source_code``, ``itemid``,
+    ``category``, ``subcategory``, ``label``, ``decision``) to the sheet's
+    header names. Cells may span lines; footer rows with only a label stay
+    (they have no key and match nothing). ``sheet_row`` numbers rows in file
+    order from ``first_row`` (the row after the header); a multi-line CSV file
+    is read by one task, so the increasing id follows the file.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .csv(path))
+    mapped = raw.select(*[F.col(f"`{src}`").alias(dst) for dst, src in columns.items()],
+                        F.monotonically_increasing_id().alias("_pos"))
+    order = F.row_number().over(Window.orderBy("_pos"))
+    out = mapped.withColumn("sheet", F.lit(sheet)).withColumn("sheet_row", (order + first_row - 1).cast("int"))
+    if "itemid" in columns:
+        out = out.withColumn("itemid", F.col("itemid").try_cast("bigint"))
+    return conform_to_schema(out, source_schema("code_map"))
+
+
 class Sources:
     """Lazy access to the source tables of one folder: ``Sources(spark, root).chartevents``."""
 
