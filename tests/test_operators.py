@@ -205,3 +205,11 @@ def test_profiles(spark):
     assert n == {"v": (5, 1), "t": (5, 1)}
     h = sorted((r["grp"] or "", r["bin"], r["n"]) for r in histogram(df, ["grp"], "v", bins=2).collect())
     assert h == [("", 0, 2), ("g", 0, 1), ("g", 1, 1)]
+
+
+def test_drop_repeats_where(spark):
+    from wardline.operators.dedup import drop_repeats_where
+    df = spark.createDataFrame([(1, 7, "a"), (1, 7, "b"), (2, 7, "c"), (3, 8, "d"), (3, 8, "e")],
+                               "k int, stay int, v string")
+    got = sorted(tuple(r) for r in drop_repeats_where(df, ["k"], F.col("stay") == 7).collect())
+    assert got == [(2, 7, "c"), (3, 8, "d"), (3, 8, "e")]
