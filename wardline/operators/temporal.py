@@ -35,6 +35,13 @@ def shift_seconds(ts: Column | str, seconds: int) -> Column:
     return t + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds).cast("decimal(18,6)"))
 
 
+def _entity(keys: Sequence[str]) -> Column:
+    """The key columns as one struct: struct equality treats null fields as
+    equal, so one expression serves as window partition key and plain
+    equi-join key (the join can then reuse the window's partitioning)."""
+    return F.struct(*[F.col(k) for k in keys])
+
+
 def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                       bucket: Column, columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Attach the values of the immediately preceding row per ``keys``.
@@ -48,20 +55,16 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     """
     packed = F.struct(*[F.col(c).alias(c) for c in columns])
     order_cols = _cols(order)
-    d = shared(df.withColumn("_bkt", bucket))
-    within = Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)
+    d = shared(df.withColumn("_ent", _entity(keys)).withColumn("_bkt", bucket))
+    within = Window.partitionBy("_ent", "_bkt").orderBy(*order_cols)
     d = d.withColumn("_prev_in", F.lag(packed).over(within))
-    tails = (d.groupBy(*keys, "_bkt")
-             .agg(F.max_by(packed, F.struct(*order_cols)).alias("_tail")))
-    across = Window.partitionBy(*keys).orderBy("_bkt")
-    tails = (tails.withColumn("_prev_tail", F.lag("_tail").over(across))
-             .select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_bkt").alias("_t_bkt"), "_prev_tail"))
-    cond = [d[k].eqNullSafe(tails[f"_t_{k}"]) for k in keys] + [d["_bkt"] == tails["_t_bkt"]]
-    joined = d.join(tails, cond, "left")
+    tails = d.groupBy("_ent", "_bkt").agg(F.max_by(packed, F.struct(*order_cols)).alias("_tail"))
+    across = Window.partitionBy("_ent").orderBy("_bkt")
+    tails = tails.select(F.col("_ent").alias("_t_ent"), F.col("_bkt").alias("_t_bkt"),
+                         F.lag("_tail").over(across).alias("_prev_tail"))
+    joined = d.join(tails, (d["_ent"] == tails["_t_ent"]) & (d["_bkt"] == tails["_t_bkt"]), "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_tail"))
-    out = joined.select(*[F.col(c) for c in df.columns],
-                        *[prev[c].alias(f"{prefix}{c}") for c in columns])
-    return out
+    return joined.select(*[F.col(c) for c in df.columns], *[prev[c].alias(f"{prefix}{c}") for c in columns])
 
 
 def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -71,16 +74,14 @@ def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     last row of a bucket takes the first row of the next non-empty bucket."""
     packed = F.struct(*[F.col(c).alias(c) for c in columns])
     order_cols = _cols(order)
-    d = shared(df.withColumn("_bkt", bucket))
-    within = Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)
+    d = shared(df.withColumn("_ent", _entity(keys)).withColumn("_bkt", bucket))
+    within = Window.partitionBy("_ent", "_bkt").orderBy(*order_cols)
     d = d.withColumn("_next_in", F.lead(packed).over(within))
-    heads = (d.groupBy(*keys, "_bkt")
-             .agg(F.min_by(packed, F.struct(*order_cols)).alias("_head")))
-    across = Window.partitionBy(*keys).orderBy("_bkt")
-    heads = (heads.withColumn("_next_head", F.lead("_head").over(across))
-             .select(*[F.col(k).alias(f"_h_{k}") for k in keys], F.col("_bkt").alias("_h_bkt"), "_next_head"))
-    cond = [d[k].eqNullSafe(heads[f"_h_{k}"]) for k in keys] + [d["_bkt"] == heads["_h_bkt"]]
-    joined = d.join(heads, cond, "left")
+    heads = d.groupBy("_ent", "_bkt").agg(F.min_by(packed, F.struct(*order_cols)).alias("_head"))
+    across = Window.partitionBy("_ent").orderBy("_bkt")
+    heads = heads.select(F.col("_ent").alias("_h_ent"), F.col("_bkt").alias("_h_bkt"),
+                         F.lead("_head").over(across).alias("_next_head"))
+    joined = d.join(heads, (d["_ent"] == heads["_h_ent"]) & (d["_bkt"] == heads["_h_bkt"]), "left")
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_head"))
     return joined.select(*[F.col(c) for c in df.columns], *[nxt[c].alias(f"{prefix}{c}") for c in columns])
 
@@ -93,14 +94,13 @@ def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     earlier buckets, taken from a one-row-per-bucket summary.
     """
     order_cols = _cols(order)
-    d = shared(df.withColumn("_bkt", bucket))
-    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)))
-    counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_bkt").alias("_c_bkt"), "_off"))
-    cond = [d[k].eqNullSafe(offsets[f"_c_{k}"]) for k in keys] + [d["_bkt"] == offsets["_c_bkt"]]
-    joined = d.join(offsets, cond, "left")
+    d = shared(df.withColumn("_ent", _entity(keys)).withColumn("_bkt", bucket))
+    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy("_ent", "_bkt").orderBy(*order_cols)))
+    counts = d.groupBy("_ent", "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_ent").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_ent").alias("_c_ent"), F.col("_bkt").alias("_c_bkt"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = d.join(offsets, (d["_ent"] == offsets["_c_ent"]) & (d["_bkt"] == offsets["_c_bkt"]), "left")
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.col("_rn")).cast("long").alias(out_col))
 
 
@@ -111,11 +111,9 @@ def sticky_flag(df: DataFrame, keys: Sequence[str], order_col: str, flag: Column
     Computed as a per-key onset (a partial aggregate) joined back, so no
     entity is sorted in a single task.
     """
-    df = shared(df)
-    onset = (df.where(flag).groupBy(*keys)
-             .agg(F.min(order_col).alias("_onset"))
-             .select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_onset"))
-    cond = [df[k].eqNullSafe(onset[f"_o_{k}"]) for k in keys]
-    joined = df.join(onset, cond, "left")
-    return joined.select(*[df[c] for c in df.columns],
+    d = shared(df.withColumn("_ent", _entity(keys)))
+    onset = (d.where(flag).groupBy("_ent").agg(F.min(order_col).alias("_onset"))
+             .select(F.col("_ent").alias("_o_ent"), "_onset"))
+    joined = d.join(onset, d["_ent"] == onset["_o_ent"], "left")
+    return joined.select(*[d[c] for c in df.columns],
                          F.coalesce(F.col(order_col) >= F.col("_onset"), F.lit(False)).alias(out_col))
