@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.profile import null_profile
 from wardline.operators.validate import Rule, failure_cases, validation_report
 from wardline.plans.assessments import build_patient_assessments
 from wardline.plans.labs import build_labs
@@ -71,6 +72,15 @@ def validate_patient_assessments(table: DataFrame) -> DataFrame:
     return validation_report(table, rules, output_schema("patient_assessments"))
 
 
+LAB_TABLE_PROFILE_COLUMNS = ("lab_collect_dttm", "lab_result_dttm", "lab_name", "lab_value", "lab_value_numeric",
+                             "reference_unit")
+
+
+def lab_table_null_profile(labs: DataFrame) -> DataFrame:
+    """Missing count and rate per lab category and column of the built labs table."""
+    return null_profile(labs, LAB_TABLE_PROFILE_COLUMNS, ["lab_category"])
+
+
 # -- jobs -------------------------------------------------------------------------------------
 
 def validate_labs_job(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +104,8 @@ def validate_respiratory_support_job(spark: SparkSession, root: str) -> DataFram
 def validate_patient_assessments_job(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return validate_patient_assessments(build_patient_assessments(s.chartevents, s.icustays, CodeMap(s.code_map)))
+
+
+def lab_table_null_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return lab_table_null_profile(build_labs(s.labevents, s.chartevents, CodeMap(s.code_map)))
