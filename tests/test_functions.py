@@ -27,6 +27,16 @@ UTC_CASES = [
 ]
 
 
+@pytest.mark.parametrize("convert", [local_to_utc, local_to_utc_columns])
+def test_local_to_utc_before_2007_rule_change(spark, convert):
+    # 2004: daylight saving from the first Sunday of April to the last Sunday of October
+    rows = [(ts("2004-03-28 23:57:00"),), (ts("2004-04-04 02:30:00"),), (ts("2004-10-31 01:30:00"),),
+            (ts("2004-07-01 12:00:00"),)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    got = [r[0] for r in df.select(F.date_format(convert("t"), "yyyy-MM-dd HH:mm")).collect()]
+    assert got == ["2004-03-29 04:57", "2004-04-04 07:00", None, "2004-07-01 16:00"]
+
+
 @pytest.mark.parametrize("convert", [local_to_utc, local_to_utc_columns])
 def test_local_to_utc(spark, convert):
     rows = [(ts(a),) for a, _ in UTC_CASES] + [(None,)]
@@ -92,3 +102,31 @@ def test_decimal_text(spark):
     yes = ["12", " 1.5 ", "-3", "1e5", ".5", "5.", "+2.0E-3"]
     no = ["", "   ", "1.2.3", "ERROR", "<5", "5 mg", "1,5"]
     assert _eval(spark, yes + no, "string", is_decimal_text) == [True] * len(yes) + [False] * len(no)
+
+
+def test_utc_rule_agrees_with_zone_database(spark):
+    import random
+    from datetime import datetime, timedelta, timezone
+    from zoneinfo import ZoneInfo
+
+    zone = ZoneInfo("America/New_York")
+    rnd = random.Random(7)
+    cases = []
+    for _ in range(3000):
+        t = datetime(1987, 1, 1) + timedelta(seconds=rnd.randrange(int(240 * 365.25 * 86400)),
+                                             microseconds=rnd.randrange(10**6))
+        if t.year <= 2037:
+            a = t.replace(tzinfo=zone, fold=0).astimezone(timezone.utc)
+            b = t.replace(tzinfo=zone, fold=1).astimezone(timezone.utc)
+            back = a.astimezone(zone).replace(tzinfo=None)
+            if a != b or back != t:  # repeated or skipped hour: covered by the hand cases
+                continue
+            want = a.replace(tzinfo=None)
+        else:
+            want = t + timedelta(hours=5)
+        cases.append((t, want))
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t timestamp_ntz")
+    got = [r[0] for r in df.select(F.unix_micros(local_to_utc("t"))).collect()]
+    epoch = datetime(1970, 1, 1)
+    want = [(w - epoch) // timedelta(microseconds=1) for _, w in cases]
+    assert got == want

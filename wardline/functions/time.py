@@ -4,9 +4,11 @@ Source times are zone-less US/Eastern wall-clock values. Output ``*_dttm``
 columns are UTC instants (``TIMESTAMP``). The conversion follows the rules the
 standard tables are defined with:
 
-* US daylight saving (second Sunday of March 02:00 to first Sunday of November
-  02:00 local) applies through ``last_dst_year`` (2037, where the zone tables the
-  format was first produced with end); later years use a fixed UTC-5.
+* US daylight saving (since 2007 the second Sunday of March 02:00 to the first
+  Sunday of November 02:00 local; 1987-2006 the first Sunday of April to the
+  last Sunday of October) applies through ``last_dst_year`` (2037, where the
+  zone tables the format was first produced with end); later years use a
+  fixed UTC-5.
 * A wall time inside the skipped spring hour maps to the instant the gap ends
   (03:00 EDT, i.e. 07:00 UTC).
 * A wall time inside the repeated autumn hour is ambiguous and maps to null.
@@ -22,6 +24,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_LAST_DST_YEAR = 2037
+# US daylight-saving dates: from this year the second Sunday of March to the
+# first Sunday of November; from 1987 to the year before, the first Sunday of
+# April to the last Sunday of October (earlier years are given the latter).
+RULE_CHANGE_YEAR = 2007
 
 
 def _col(c: Column | str) -> Column:
@@ -30,8 +36,10 @@ def _col(c: Column | str) -> Column:
 
 def local_to_utc_sql(t: str, last_dst_year: int = DEFAULT_LAST_DST_YEAR) -> str:
     """The conversion as a SQL expression over the column expression ``t``."""
-    start = f"next_day(make_date(year({t}), 3, 7), 'Sun')"
-    end = f"next_day(make_date(year({t}), 10, 31), 'Sun')"
+    start = (f"CASE WHEN year({t}) >= {RULE_CHANGE_YEAR} THEN next_day(make_date(year({t}), 3, 7), 'Sun') "
+             f"ELSE next_day(make_date(year({t}), 3, 31), 'Sun') END")
+    end = (f"CASE WHEN year({t}) >= {RULE_CHANGE_YEAR} THEN next_day(make_date(year({t}), 10, 31), 'Sun') "
+           f"ELSE next_day(make_date(year({t}), 10, 24), 'Sun') END")
     has_dst = f"year({t}) <= {int(last_dst_year)}"
     day = f"to_date({t})"
     summer = (f"({has_dst} AND ({day} > {start} OR ({day} = {start} AND hour({t}) >= 3)) "
@@ -61,9 +69,13 @@ def local_to_utc_columns(ts: Column | str, last_dst_year: int = DEFAULT_LAST_DST
     year = F.year(t)
     day = F.to_date(t)
     hour = F.hour(t)
-    # Second Sunday of March and first Sunday of November of the same year.
-    dst_start = F.next_day(F.make_date(year, F.lit(3), F.lit(7)), "Sun")
-    dst_end = F.next_day(F.make_date(year, F.lit(10), F.lit(31)), "Sun")
+    # From 2007: second Sunday of March to first Sunday of November; before:
+    # first Sunday of April to last Sunday of October.
+    new_rule = year >= F.lit(RULE_CHANGE_YEAR)
+    dst_start = F.when(new_rule, F.next_day(F.make_date(year, F.lit(3), F.lit(7)), "Sun")) \
+        .otherwise(F.next_day(F.make_date(year, F.lit(3), F.lit(31)), "Sun"))
+    dst_end = F.when(new_rule, F.next_day(F.make_date(year, F.lit(10), F.lit(31)), "Sun")) \
+        .otherwise(F.next_day(F.make_date(year, F.lit(10), F.lit(24)), "Sun"))
     has_dst = year <= F.lit(last_dst_year)
     in_gap = has_dst & (day == dst_start) & (hour == 2)
     in_repeat = has_dst & (day == dst_end) & (hour == 1)
