@@ -31,6 +31,8 @@ from xxhash import xxh3_64_intdigest
 from wardline.llm.corpus import document_key, squeezed, text_version, unsqueezed, written
 from wardline.llm.textbatch import WindowHash, byte_codes, mixed, slices, sliding_minimum, text_bytes, word_bounds
 
+# Text that one index covers.
+INDEX_BYTES = 4 << 20
 _WIDTH, _START = 7, 36  # bits of a place: text version, start, windows less one
 _MARKS = "doc_key long, place long, units long, anchor long, spread boolean"
 _STRETCHES = "route long, stretch long, doc_key long, place long"
@@ -227,7 +229,8 @@ def _collapsed(rule: WindowRule, rows: list[tuple[int, int, int, bytes]]) -> pa.
     known = rule.later(key, _start(place), first) & ((place & 127) == 0) if rows else same
     route = np.where(known, mixed(key.view(np.uint64)).view(np.int64), route)
     texts = pa.array([None if k else r[3] for k, r in zip(known.tolist(), rows)], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(route), pa.array(key), pa.array(place), texts], ["route", "doc_key", "place", "piece"])
+    sizes = pa.array([0 if k else len(r[3]) for k, r in zip(known.tolist(), rows)], pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(route), pa.array(key), pa.array(place), texts, sizes], ["route", "doc_key", "place", "piece", "bytes"])
 
 
 def _match(rule: WindowRule):
@@ -236,25 +239,36 @@ def _match(rule: WindowRule):
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if table is None or not table.num_rows:
             return
-        key, place, pieces = _column(table, "doc_key"), _column(table, "place"), table.column("piece").to_pylist()
-        known = np.fromiter((p is None for p in pieces), bool, len(pieces))
-        open_ = np.flatnonzero(~known)
-        windows = (place[open_] & 127) + 1
-        row = np.repeat(np.arange(len(open_)), windows)
-        unit = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-        group = rule.classes([pieces[i] for i in open_.tolist()], row, unit, rule.length)
-        k, s, v = key[open_][row], _start(place[open_])[row] + unit, (place[open_] >> (_START + _WIDTH))[row]
-        order = np.lexsort((s, k, group))
-        k, s, v = k[order], s[order], v[order]
-        again = rule.later(k, s, _firsts(group[order])[1]) if len(k) else np.zeros(0, bool)
-        k, v, s, n = _runs(np.concatenate([key[known], k[again]]),
-                           np.concatenate([place[known] >> (_START + _WIDTH), v[again]]),
-                           np.concatenate([_start(place[known]), s[again]]),
-                           np.full(known.sum() + again.sum(), rule.length))
+        route, key, place, sizes = (_column(table, c) for c in ("route", "doc_key", "place", "bytes"))
+        known = sizes == 0
+        order = np.argsort(route, kind="stable")
+        order = order[~known[order]]
+        # Equal windows share a route, so routes can be compared a few megabytes of text at a time.
+        filled = np.cumsum(sizes[order]) // INDEX_BYTES
+        new_route, opened = _firsts(route[order])
+        cuts = np.flatnonzero(new_route & (filled != np.roll(filled[opened], 1)))
+        parts = []
+        for rows in np.split(order, cuts[cuts > 0]):
+            windows = (place[rows] & 127) + 1
+            row = np.repeat(np.arange(len(rows)), windows)
+            unit = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+            group = rule.classes(table.column("piece").take(pa.array(rows)).to_pylist(), row, unit, rule.length)
+            parts.append(_repeated(rule, group, key[rows][row], place[rows][row] + (unit << _WIDTH)))
+        again_key, again_place = (np.concatenate(x) for x in zip(*parts))
+        k, p = np.concatenate([key[known], again_key]), np.concatenate([place[known], again_place])
+        k, v, s, n = _runs(k, p >> (_START + _WIDTH), _start(p), np.full(len(k), rule.length))
         yield _batch({"doc_key": k, "place": _place(v, s, np.ones_like(s)), "units": n})
     return match
 
 
+def _repeated(rule: WindowRule, group: np.ndarray, key: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of the windows that are not the earliest of their class."""
+    order = np.lexsort((_start(place), key, group))
+    group, key, place = group[order], key[order], place[order]
+    again = rule.later(key, _start(place), _firsts(group)[1])
+    return key[again], place[again]
+
+
 def with_repeated_runs(docs: DataFrame, rule: WindowRule) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with the runs of units that earlier windows cover.
 
@@ -271,7 +285,7 @@ def with_repeated_runs(docs: DataFrame, rule: WindowRule) -> DataFrame:
                .agg(F.collect_list(F.struct("place", "anchor", "spread")).alias("marks")))
     carried = squeezed(docs, "doc_key", "version")
     matched = (carried.join(unclear, ["doc_key", "version"]).select("doc_key", "ztext", "marks")
-               .mapInArrow(_send(rule), "route long, doc_key long, place long, piece binary")
+               .mapInArrow(_send(rule), "route long, doc_key long, place long, piece binary, bytes long")
                .repartition("route")
                .mapInArrow(_match(rule), "doc_key long, place long, units long"))
     start = F.shiftright("place", _WIDTH).bitwiseAND(F.lit((1 << _START) - 1)).alias("start")
