@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,45 +21,75 @@ from wardline.llm.corpus import read_table, written
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
-# Words kept with their ids in one Python worker, and the longest word worth keeping.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 64
 _RANK = 1 << 44
+_MARK = "\x01"
+# Lower-case Latin letters, then ASCII punctuation.
+_STEM_AND_TAIL = r"^(?P<stem>[a-z\x{df}-\x{f6}\x{f8}-\x{ff}]+)(?P<tail>[!-/:-@\[-`{-~]*)$"
 
 
 class WordTokenizer:
-    """Token ids of texts, word by word.
+    """Token ids of many texts, each different word encoded once.
 
     For vocabularies that never join text across white space: a word's ids do not
-    depend on its neighbours, so each different word is encoded once.
+    depend on its neighbours. Punctuation that ends a word of letters is looked
+    up apart from it, as the vocabulary splits there too.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._encoder = Tokenizer.from_str(definition)
         self._encoder.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        known = self._known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, encoded in zip(new, self._encoder.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
-        out = b"".join([known[w] for w in words])
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del known[word]
-        return out
+        self._mark = self._encode(_MARK)
+        model = json.loads(definition)["model"]
+        suffix = model.get("end_of_word_suffix")
+        self._ends = np.zeros(max(model["vocab"].values()) + 1, bool)
+        self._ends[[i for token, i in model["vocab"].items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _lists(self, words: pa.Array, plain: bool) -> pa.ListArray:
+        """Ids of every word, all encoded in one call.
+
+        Plain words end with a token that says so; between others stands a mark.
+        """
+        if not len(words):
+            return pa.array([], pa.list_(pa.uint32()))
+        whole = pa.ListArray.from_arrays([0, len(words)], words)
+        ids = self._encode(pc.binary_join(whole, " " if plain else f" {_MARK} ")[0].as_py())
+        ends = np.flatnonzero(self._ends[ids]) + 1 if plain else np.append(np.flatnonzero(ids == self._mark[0]), len(ids))
+        if len(ends) != len(words):  # a word holds the mark, or falls into parts
+            return pa.array([self._encode(w) for w in words.to_pylist()], pa.list_(pa.uint32()))
+        if not plain:
+            gaps = ends[:-1]
+            ids, ends = np.delete(ids, gaps), ends - np.arange(len(ends))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the bounds of each text's ids."""
+        texts = pc.if_else(pc.string_is_ascii(texts), pc.ascii_lower(texts), texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        parts = pc.extract_regex(words.dictionary, _STEM_AND_TAIL)
+        joined = parts.is_valid()
+        stems, tails = (parts.filter(joined).field(i).dictionary_encode() for i in (0, 1))
+        others = words.dictionary.filter(pc.invert(joined))
+        pool = pa.concat_arrays([self._lists(stems.dictionary, True), self._lists(tails.dictionary, False),
+                                 self._lists(others, False), pa.array([[]], pa.list_(pa.uint32()))])
+        both = np.full((len(joined), 2), len(pool) - 1)  # what each word is made of; the last entry is nothing
+        chosen = joined.to_numpy(False)
+        both[chosen, 0] = stems.indices.to_numpy()
+        both[chosen, 1] = tails.indices.to_numpy() + len(stems.dictionary)
+        both[~chosen, 0] = np.arange(len(others)) + len(stems.dictionary) + len(tails.dictionary)
+        made = pool.take(pa.array(both.ravel()))
+        of_word = pa.ListArray.from_arrays(made.offsets.take(pa.array(np.arange(0, len(made) + 1, 2))), made.values)
+        found = of_word.take(words.indices)
+        return found.values.to_numpy(), found.offsets.to_numpy()[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
 @lru_cache(1)
 def tokenizer(definition: str) -> WordTokenizer:
-    """The worker's tokenizer, which keeps its known words from task to task."""
+    """The worker's tokenizer, kept from task to task."""
     return WordTokenizer(definition)
 
 
@@ -70,12 +102,13 @@ def token_pieces(docs: DataFrame, definition: str, size: int, with_ids: bool) ->
         ids_of = tokenizer(definition).ids
         for batch in batches:
             row, pieces = [], []
-            for i, text in enumerate(batch.column("text")):
-                ids = ids_of(text.as_py() or "") + END_ID.to_bytes(4, "little")
-                for n, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at:at + 4 * size]
+            ids, bounds = ids_of(pc.fill_null(batch.column("text"), ""))
+            for i, (first, last) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+                own = ids[first:last].tobytes() + END_ID.to_bytes(4, "little")
+                for n, at in enumerate(range(0, len(own), 4 * size)):
+                    part = own[at:at + 4 * size]
                     row.append(i)
-                    pieces.append((n, at // 4, len(part) // 4, crc32(part), part))
+                    pieces.append((n, at // 4, len(part) // 4, crc32(part), part if with_ids else None))
             columns = list(zip(*pieces)) if pieces else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), *(pa.array(c, t) for c, (_, t) in zip(columns, kinds))],
