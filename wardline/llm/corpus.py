@@ -65,3 +65,31 @@ def unsqueezed(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of compressed texts."""
     unpack = zstandard.ZstdDecompressor().decompress
     return [unpack(t.as_buffer()) for t in texts]
+
+
+def in_fold(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether the checksum of the id as text leaves remainder ``fold``; false for a null id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, count: int, max_chars: int) -> tuple[pa.Table, dict]:
+    """Texts with their labels for fitting a model on the driver, and how many rows each label has.
+
+    ``labels`` holds ``doc_id`` and ``label``; rows with a null are left out. About
+    ``count`` ids of each label are taken (all if there are fewer), by a hash of
+    the id, so the same tables give the same sample. Only those ids are sent to
+    the scan of ``docs``, and texts over ``max_chars`` are not used.
+    """
+    labels = labels.select("doc_id", "label").dropna()
+    sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    if not sizes:
+        return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())}), sizes
+    share = F.element_at(F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, count / n))), F.col("label"))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * count * len(sizes))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_chars)
+    return texts.select("text", "label").toArrow(), sizes
+
+
+def with_label(sample: pa.Table, label) -> pa.ChunkedArray:
+    """The sampled texts of one label."""
+    return sample.filter(pc.equal(sample["label"], label))["text"]
