@@ -74,12 +74,18 @@ def signatures(data: np.ndarray, bounds: np.ndarray, shingle_words: int = SHINGL
     heads = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
     repeated = np.flatnonzero(weight > 1)
     log_weight = np.log(weight[repeated])
+    hashed, draw, ranked = np.empty_like(term), np.empty_like(term), np.empty_like(term)
     for i, factor in enumerate(_FACTORS):
-        hashed = term * factor
-        ranked = _SINGLE[hashed >> np.uint64(48)] | (hashed >> np.uint64(8) & _LOW)
+        np.multiply(term, factor, out=hashed)
+        np.right_shift(hashed, np.uint64(48), out=draw)
+        np.take(_SINGLE, draw.view(np.int64), out=ranked, mode="clip")
         if len(repeated):
-            value, step = _ranking((hashed[repeated] >> np.uint64(48)).astype(np.int64), log_weight)
-            ranked[repeated] = _sortable(value) | (mixed(hashed[repeated] + step.astype(np.int64).astype(np.uint64)) & _LOW)
+            value, step = _ranking(draw[repeated].view(np.int64), log_weight)
+            hashed[repeated] = mixed(hashed[repeated] + step.astype(np.int64).astype(np.uint64))
+            ranked[repeated] = _sortable(value)
+        np.right_shift(hashed, np.uint64(8), out=hashed)
+        np.bitwise_and(hashed, _LOW, out=hashed)
+        np.bitwise_or(ranked, hashed, out=ranked)
         drawn = np.minimum.reduceat(ranked, heads) & _LOW
         out[text[heads], i] = (mixed(drawn) >> np.uint64(40)).astype(np.uint16)
     return out
@@ -87,7 +93,7 @@ def signatures(data: np.ndarray, bounds: np.ndarray, shingle_words: int = SHINGL
 
 def _signatures(texts: list[str]) -> np.ndarray:
     data, bounds = text_bytes(pa.array(texts, pa.string()))
-    parts = [signatures(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]) for i, j in slices(bounds)]
+    parts = [signatures(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]) for i, j in slices(bounds, 1 << 19)]
     return np.concatenate(parts) if parts else np.zeros((0, SAMPLES), np.uint16)
 
 
