@@ -91,23 +91,32 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODES[data]
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words (runs without ASCII white space), and the first word of each text.
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of bytes that are ``inside`` a word, and the first run of each text.
 
-    A word never spans two texts. The third array has one entry more than
-    there are texts.
+    A run never spans two texts. The third array has one entry more than there
+    are texts.
     """
-    inside = ~_WHITE[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    cuts = bounds[:-1][bounds[:-1] < len(data)]
-    first[cuts] = inside[cuts]
-    last = inside.copy()
-    last[:-1] &= ~inside[1:]
-    cuts = bounds[1:][bounds[1:] > 0] - 1
-    last[cuts] = inside[cuts]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return starts, ends, np.searchsorted(starts, bounds)
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
+    inner = bounds[(bounds > 0) & (bounds < len(inside))]
+    opens[inner], closes[inner - 1] = inside[inner], inside[inner - 1]
+    starts = np.flatnonzero(opens)
+    return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds)
+
+
+def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of all words: bytes without ASCII white space."""
+    return runs(~_WHITE[data], bounds)
+
+
+def folded(data: np.ndarray) -> np.ndarray:
+    """A copy with small letters for capitals, of ASCII and western Latin."""
+    out = data.copy()
+    out[(data >= ord("A")) & (data <= ord("Z"))] += 32
+    out[1:][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)] += 32
+    return out
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

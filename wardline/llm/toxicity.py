@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.corpus import in_fold, labelled_sample, read_table, with_label
-from wardline.llm.textbatch import WindowHash, byte_codes, slices, text_bytes
+from wardline.llm.textbatch import WindowHash, byte_codes, folded, runs, slices, text_bytes
 
 # Labelled texts of each kind that the model is fitted on, and the longest of them.
 SAMPLE_TEXTS, SAMPLE_CHARS = 4000, 20_000
@@ -24,8 +24,6 @@ LEAST_TEXTS = 5
 # A sentence without any telling word is toxic with this log-odds.
 BASE = -8.0
 
-_FOLDED = np.arange(256, dtype=np.uint8)
-_FOLDED[ord("A"):ord("Z") + 1] += 32
 _LETTER = np.zeros(256, bool)
 _LETTER[list(b"abcdefghijklmnopqrstuvwxyz0123456789'")] = True
 _LETTER[128:] = True
@@ -39,15 +37,8 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     A word counts as a whole and by its first bytes, which catches inflected and
     disguised forms. Sentences run to the next ``.``, ``!``, ``?`` or line break.
     """
-    data = _FOLDED[data]
-    letter = _LETTER[data]
-    opens = letter.copy()
-    opens[1:] &= ~letter[:-1]
-    cuts = bounds[:-1][bounds[:-1] < len(data)]
-    opens[cuts] = letter[cuts]
-    starts = np.flatnonzero(opens)
-    stops = np.append(np.flatnonzero(~letter), len(data))
-    ends = np.minimum(stops[np.searchsorted(stops, starts)], bounds[np.searchsorted(bounds, starts, "right")])
+    data = folded(data)
+    starts, ends, _ = runs(_LETTER[data], bounds)
     breaks = np.zeros(len(data) + 1, np.int64)
     breaks[1:] = _SENTENCE_END[data]
     breaks[bounds[1:]] = 1  # every text ends its last sentence
