@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardline.llm.corpus import read_table, written
+from wardline.llm.textbatch import slices, text_bytes
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
+# Text encoded at once: more means fewer words encoded again, and more memory.
+BYTES_AT_ONCE = 10 << 20
 _RANK = 1 << 44
 _MARK = "\x01"
 # Lower-case Latin letters, then ASCII punctuation.
@@ -102,13 +105,16 @@ def token_pieces(docs: DataFrame, definition: str, size: int, with_ids: bool) ->
         ids_of = tokenizer(definition).ids
         for batch in batches:
             row, pieces = [], []
-            ids, bounds = ids_of(pc.fill_null(batch.column("text"), ""))
-            for i, (first, last) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
-                own = ids[first:last].tobytes() + END_ID.to_bytes(4, "little")
-                for n, at in enumerate(range(0, len(own), 4 * size)):
-                    part = own[at:at + 4 * size]
-                    row.append(i)
-                    pieces.append((n, at // 4, len(part) // 4, crc32(part), part if with_ids else None))
+            texts = pc.fill_null(batch.column("text"), "")
+            for low, high in slices(text_bytes(texts)[1], BYTES_AT_ONCE):
+                ids, bounds = ids_of(texts.slice(low, high - low))
+                for i, (first, last) in enumerate(zip(bounds.tolist(), bounds[1:].tolist()), low):
+                    own = ids[first:last].tobytes() + END_ID.to_bytes(4, "little")
+                    for n, at in enumerate(range(0, len(own), 4 * size)):
+                        part = own[at:at + 4 * size]
+                        row.append(i)
+                        pieces.append((n, at // 4, len(part) // 4, crc32(part), part if with_ids else None))
+                pa.default_memory_pool().release_unused()
             columns = list(zip(*pieces)) if pieces else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), *(pa.array(c, t) for c, (_, t) in zip(columns, kinds))],
