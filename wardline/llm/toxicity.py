@@ -80,27 +80,36 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
     if not len(toxic):
         return ToxicityModel(weights)
     data, bounds = text_bytes(pa.chunked_array([c for t in texts for c in t.chunks], pa.string()))
-    words, sentence, first = features(data, bounds)
-    sentence, first = sentence - first[0], first - first[0]
+    parts, first = [], [np.zeros(1, np.int64)]
+    for i, j in slices(bounds):
+        words, sentence, own = features(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
+        parts.append((words, (sentence - own[0] + first[-1][-1]).astype(np.int32)))
+        first.append(own[1:] - own[0] + first[-1][-1])
+    words, sentence, first = np.concatenate([w for w, _ in parts]), np.concatenate([s for _, s in parts]), np.concatenate(first)
     text_of = np.repeat(np.arange(len(toxic)), np.diff(first))
-    in_texts = np.unique(words.astype(np.int64) * len(toxic) + text_of[sentence][:, None]) // len(toxic)
-    used, texts_with = np.unique(in_texts, return_counts=True)
-    used = used[texts_with >= LEAST_TEXTS]  # rarer words would only be learned by heart
-    words = np.searchsorted(used, words) * np.isin(words, used) - ~np.isin(words, used)  # -1: not used
-    weight, squares = np.zeros(len(used) + 1), np.full(len(used) + 1, 1e-6)
+    used, pairs, size = [], [], 0
+    for column in words.T:  # rarer words would only be learned by heart
+        known, texts_with = np.unique(np.unique(column.astype(np.int64) * len(toxic) + text_of[sentence]) // len(toxic), return_counts=True)
+        known = known[texts_with >= LEAST_TEXTS]
+        at = np.searchsorted(known, column)
+        kept = np.append(known, -1)[at] == column
+        pairs.append(((at[kept] + size).astype(np.int32), sentence[kept]))
+        used.append(known)
+        size += len(known)
+    del words, data, parts
+    word, sentence = (np.concatenate(x) for x in zip(*pairs))
+    weight, squares = np.zeros(size, np.float32), np.full(size, 1e-6)
     base = -4.0  # softer while learning, so that the first steps see a gradient
     for step in range(steps):
         base = max(BASE, base - 0.1)
-        logits = base + np.bincount(sentence, weights=weight[words].sum(1), minlength=first[-1])
+        logits = base + np.bincount(sentence, weights=weight[word], minlength=first[-1])
         chance = np.clip(noisy_or(logits, first), 1e-9, 1 - 1e-9)
         blame = np.where(toxic == 1, -(1 - chance) / chance, 1.0)
-        slope = blame[text_of] * np.exp(-np.logaddexp(0, -logits))
-        gradient = sum(np.bincount(column + 1, weights=slope[sentence], minlength=len(weight)) for column in words.T)
-        gradient = np.roll(gradient, -1) + SHRINKAGE * weight  # unused words come last, where -1 points
+        slope = (blame[text_of] * np.exp(-np.logaddexp(0, -logits))).astype(np.float32)
+        gradient = np.bincount(word, weights=slope[sentence], minlength=size) + SHRINKAGE * weight
         squares += gradient ** 2
-        weight -= RATE * gradient / np.sqrt(squares)
-        weight[-1] = 0
-    weights[used] = weight[:-1]
+        weight -= (RATE * gradient / np.sqrt(squares)).astype(np.float32)
+    np.add.at(weights, np.concatenate(used), weight)
     return ToxicityModel(weights.astype(np.float32))
 
 
