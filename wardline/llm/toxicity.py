@@ -86,11 +86,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
         parts.append((words, (sentence - own[0] + first[-1][-1]).astype(np.int32)))
         first.append(own[1:] - own[0] + first[-1][-1])
     words, sentence, first = np.concatenate([w for w, _ in parts]), np.concatenate([s for _, s in parts]), np.concatenate(first)
-    text_of = np.repeat(np.arange(len(toxic)), np.diff(first))
+    text_of = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(first))
     used, pairs, size = [], [], 0
     for column in words.T:  # rarer words would only be learned by heart
-        known, texts_with = np.unique(np.unique(column.astype(np.int64) * len(toxic) + text_of[sentence]) // len(toxic), return_counts=True)
-        known = known[texts_with >= LEAST_TEXTS]
+        held = column.astype(np.int64) * len(toxic)
+        held += text_of[sentence]
+        held.sort()
+        held = (held[np.append(True, held[1:] != held[:-1])] // len(toxic)).astype(np.int32)  # once per text
+        known = np.flatnonzero(np.bincount(held, minlength=WEIGHTS) >= LEAST_TEXTS).astype(np.int32)
+        del held
         at = np.searchsorted(known, column)
         kept = np.append(known, -1)[at] == column
         pairs.append(((at[kept] + size).astype(np.int32), sentence[kept]))
@@ -98,6 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
         size += len(known)
     del words, data, parts
     word, sentence = (np.concatenate(x) for x in zip(*pairs))
+    del pairs
     weight, squares = np.zeros(size, np.float32), np.full(size, 1e-6)
     base = -4.0  # softer while learning, so that the first steps see a gradient
     for step in range(steps):
