@@ -3,9 +3,9 @@
 import os
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
+from tests.tables import table
 from wardline.plans.profiling import approx_distinct_patients_per_item, approx_item_quantiles
 from wardline.plans.vitals import approx_trim_vital_outliers, vital_item_ids
 from wardline.sources.catalog import read_source
@@ -56,15 +56,14 @@ def test_approx_distinct_patients(spark, data_root):
             assert abs(r["approx_patients"] - p) <= 0.05 * p
 
 
-@pytest.mark.parametrize("exact_below", [100_000, 1_000])
-def test_approx_trim_keeps_the_core_and_drops_the_tails(spark, data_root, exact_below):
+def test_approx_trim_keeps_the_core_and_drops_the_tails(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     chart = read_source(spark, root, "chartevents")
     codes = CodeMap(read_source(spark, root, "code_map"))
     ids = set(vital_item_ids(codes))
     values = {k: v for k, v in _values_by_item(chart).items() if k in ids}
     kept = defaultdict(list)
-    for r in approx_trim_vital_outliers(chart, codes, exact_below=exact_below).select("itemid", "valuenum").collect():
+    for r in approx_trim_vital_outliers(chart, codes).select("itemid", "valuenum").collect():
         kept[r["itemid"]].append(r["valuenum"])
     for item, v in values.items():
         must_lo, must_hi = _exact_quantile(v, 0.006), _exact_quantile(v, 0.994)
@@ -72,3 +71,9 @@ def test_approx_trim_keeps_the_core_and_drops_the_tails(spark, data_root, exact_
         k = kept[item]
         assert sum(1 for x in v if must_lo <= x <= must_hi) <= sum(1 for x in k if must_lo <= x <= must_hi)
         assert all(out_lo <= x <= out_hi for x in k)
+
+
+def test_distinct_patients_of_rows_without_an_item(spark):
+    rows = table(spark, "chartevents", [dict(itemid=None, subject_id=s) for s in (1, 1, 2)] + [dict(itemid=5, subject_id=None)])
+    got = {(r["itemid"], r["n_rows"], r["approx_patients"]) for r in approx_distinct_patients_per_item(rows).collect()}
+    assert got == {(None, 3, 2), (5, 1, 0)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 POUNDS_PER_KG = 2.205
 # A plain decimal number: optional sign, digits with at most one point,
 # optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # First unsigned number in a text: digits, optionally a point and digits.
 FIRST_NUMBER = r"([0-9]+(\.[0-9]+)?)"
 
@@ -44,8 +44,9 @@ def normalize_fraction(v: Column) -> Column:
 
 
 def leading_score(text: Column, width: int = 3) -> Column:
-    """The first ``width`` characters of a label read as a signed number."""
-    return F.trim(F.substring(text, 1, width)).try_cast("double")
+    """The first ``width`` characters of a label read as a signed number; null if they are anything else."""
+    start = F.trim(F.substring(text, 1, width))
+    return F.when(start.rlike(DECIMAL_NUMBER), start.try_cast("double"))
 
 
 def recover_number_from_comment(comment: Column) -> Column:

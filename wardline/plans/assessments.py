@@ -117,7 +117,8 @@ def gcs_scores(chartevents: DataFrame, icustays: DataFrame, codes: CodeMap) -> D
              .otherwise(F.coalesce(cur[mv], prev[mv], defaults[mv]) + F.coalesce(cur[vv], prev[vv], defaults[vv])
                         + F.coalesce(cur[ev_], prev[ev_], defaults[ev_])))
     reported = {c: F.coalesce(cur[c], prev[c]) for c in comps}
-    stays = icustays.select(F.col("stay_id").alias("_s_stay"), F.col("hadm_id").alias("_s_hadm"))
+    stays = (icustays.where(F.col("hadm_id").isNotNull())
+             .select(F.col("stay_id").alias("_s_stay"), F.col("hadm_id").alias("_s_hadm")).distinct())
     j = with_prev.join(stays, with_prev["stay_id"] == F.col("_s_stay"), "inner")
     out_rows = [_row(F.lit("gcs"), F.lit("gcs_total"), total, _null_str(), _null_str())]
     for src, out_name, out_cat, _d in GCS_COMPONENTS:

@@ -21,7 +21,7 @@ from wardline.plans.position import build_position
 from wardline.plans.respiratory import build_respiratory_support
 from wardline.plans.schemas import STANDARD_TABLES
 from wardline.plans.vitals import build_vitals
-from wardline.session import release_shared, scratch_path
+from wardline.session import own_shared, scratch_path
 from wardline.sources.catalog import Sources
 from wardline.sources.mappings import CodeMap
 from wardline.sources.staging import stage_source_tables, write_table
@@ -44,16 +44,18 @@ BUILDERS: dict[str, Callable[[Sources, CodeMap], DataFrame]] = {
 
 
 def build_tables(spark: SparkSession, source_root: str, output_root: str,
-                 tables: Sequence[str] = STANDARD_TABLES, stage: bool = False) -> DataFrame:
+                 tables: Sequence[str] = STANDARD_TABLES, stage: bool = False,
+                 restage: bool = False) -> DataFrame:
     """Build and write the chosen tables to ``<output_root>/<table>.parquet``.
 
     Returns one row per table: table_name, status ('ok' or 'failed') and
-    rows_written (0 when failed).
+    rows_written (0 when failed). ``stage`` builds from typed copies of the
+    sources, made once; ``restage`` makes them again, for changed sources.
     """
     root = source_root
     if stage:
         root = f"{output_root.rstrip('/')}/_staged"
-        stage_source_tables(spark, source_root, root)
+        stage_source_tables(spark, source_root, root, overwrite=restage)
     sources = Sources(spark, root)
     codes = CodeMap(sources.code_map)
     report = []
@@ -62,13 +64,12 @@ def build_tables(spark: SparkSession, source_root: str, output_root: str,
         try:
             if name not in BUILDERS:
                 raise KeyError(f"unknown table {name}")
-            write_table(BUILDERS[name](sources, codes), path)
+            with own_shared():
+                write_table(BUILDERS[name](sources, codes), path)
             report.append((name, "ok", spark.read.parquet(path).count()))
         except Exception:
             log.exception("building %s failed", name)
             report.append((name, "failed", 0))
-        finally:
-            release_shared()
     return spark.createDataFrame(report, BUILD_REPORT_DDL)
 
 

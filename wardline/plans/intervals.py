@@ -88,7 +88,7 @@ def interval_coverage(procedureevents: DataFrame, chartevents: DataFrame, proc_i
         F.first("_rows").alias("_rows"), F.count(F.lit(1)).alias("_k"))
     point_stats = per_point.agg(F.sum("_rows").alias("points_matched"),
                                 F.sum(F.when(F.col("_k") >= 2, F.col("_rows"))).alias("points_multi"))
-    total_points = points.agg(F.sum("_rows").alias("points"))
+    total_points = points.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("points"))
     matched_ids = intervals_with_match(procs, points, "hadm_id", "charttime", "starttime", "endtime", "orderid",
                                        buffer_seconds)
     flagged = procs.join(matched_ids.withColumn("_m", F.lit(1)), "orderid", "left")

@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardline.functions.clinical import exact_mean
 from wardline.functions.text import frequency_string, strip_space
 from wardline.operators.dedup import find_duplicates
 from wardline.sources.catalog import Sources
-from wardline.sources.local import local_frame
 from wardline.sources.events import ItemDictionary, fetch_routed_events
 from wardline.sources.mappings import CodeMap
 
@@ -245,35 +243,15 @@ def approx_item_quantiles(chartevents: DataFrame, accuracy: int = 10_000) -> Dat
                     F.col("_q")[2].alias("p95"))
 
 
-ITEM_ROWS_MAX = 1_000_000
-
-
-def approx_distinct_patients_per_item(chartevents: DataFrame, rsd: float = 0.01,
-                                      exact_below: int = 1000) -> DataFrame:
+def approx_distinct_patients_per_item(chartevents: DataFrame, log_registers: int = 14) -> DataFrame:
     """Row count and approximate distinct patients per chart item.
 
-    HyperLogLog++ per item (``rsd`` relative error) in one pass. The per-item
-    estimates (one row per item) are collected under a row ceiling; items
-    estimated below ``exact_below`` are recounted exactly from distinct
-    (item, patient) pairs, reading only those items, so small counts are exact.
+    One sketch per item and one pass, whatever the item's size: small counts come
+    out exact, large ones with an error of about ``1 / 2^(log_registers / 2)``.
     """
-    spark = chartevents.sparkSession
-    est = chartevents.groupBy("itemid").agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
-                                            F.approx_count_distinct("subject_id", rsd).alias("_approx"))
-    rows = est.limit(ITEM_ROWS_MAX + 1).collect()
-    if len(rows) > ITEM_ROWS_MAX:
-        raise ValueError("more chart items than the per-item summary ceiling")
-    small = sorted(int(r["itemid"]) for r in rows if r["_approx"] < exact_below)
-    exact = {}
-    if small:
-        pairs = (chartevents.where(F.col("itemid").isin(small) & F.col("subject_id").isNotNull())
-                 .select("itemid", "subject_id").distinct())
-        exact = {int(r["itemid"]): int(r["n"]) for r in pairs.groupBy("itemid").agg(F.count(F.lit(1)).alias("n"))
-                 .collect()}
-    out = [(r["itemid"], r["n_rows"], exact.get(int(r["itemid"]), 0) if r["_approx"] < exact_below
-            else int(r["_approx"])) for r in rows]
-    return local_frame(spark, [dict(itemid=i, n_rows=n, approx_patients=p) for i, n, p in out],
-                       StructType.fromDDL("itemid BIGINT, n_rows BIGINT, approx_patients BIGINT"))
+    return chartevents.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", log_registers)).alias("approx_patients"))
 
 
 def duplicate_chart_events(chartevents: DataFrame) -> DataFrame:

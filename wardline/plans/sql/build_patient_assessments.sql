@@ -20,7 +20,7 @@ WITH it AS (SELECT itemid, category AS cat, label FROM code_map WHERE sheet = 'a
                        WHEN pv = 0 THEN coalesce(m, 6) + coalesce(v, 5) + coalesce(e, 4)
                        ELSE coalesce(m, pm, 6) + coalesce(v, pv, 5) + coalesce(e, pe, 4) END AS total
         FROM p),
-  j AS (SELECT t.*, i.hadm_id FROM t JOIN icustays i ON t.stay_id = i.stay_id),
+  j AS (SELECT t.*, i.hadm_id FROM t JOIN (SELECT DISTINCT stay_id, hadm_id FROM icustays WHERE hadm_id IS NOT NULL) i ON t.stay_id = i.stay_id),
   rows AS (
     SELECT hadm_id, charttime, 'gcs' AS assessment_name, 'gcs_total' AS assessment_category, total AS numerical_value FROM j
     UNION ALL SELECT hadm_id, charttime, 'gcs_motor', 'gcs_motor', coalesce(m, pm) FROM j
@@ -32,7 +32,7 @@ SELECT CAST(hadm_id AS VARCHAR) AS hospitalization_id, CASE WHEN charttime IS NU
 FROM rows)
     UNION ALL SELECT * FROM (
 WITH it AS (SELECT itemid, category AS cat, label FROM code_map WHERE sheet = 'assessment' AND itemid IS NOT NULL AND category IN ('rass') QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY sheet_row DESC) = 1),
-  r AS (SELECT c.hadm_id, c.charttime, c.value, TRY_CAST(trim(substr(c.value, 1, 3)) AS DOUBLE) AS score
+  r AS (SELECT c.hadm_id, c.charttime, c.value, CASE WHEN regexp_full_match(trim(substr(c.value, 1, 3)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(substr(c.value, 1, 3)) AS DOUBLE) END AS score
         FROM chartevents c JOIN it ON c.itemid = it.itemid WHERE c.hadm_id IS NOT NULL),
   k AS (SELECT hadm_id, charttime, score, any_value(value) AS value FROM r GROUP BY hadm_id, charttime, score)
 SELECT CAST(hadm_id AS VARCHAR) AS hospitalization_id, CASE WHEN charttime IS NULL THEN NULL WHEN year(charttime) > 2037 THEN charttime + INTERVAL 5 HOUR WHEN timezone('America/New_York', timezone('America/New_York', charttime)) <> charttime THEN date_trunc('day', charttime) + INTERVAL 7 HOUR WHEN timezone('America/New_York', timezone('America/New_York', charttime) + INTERVAL 1 HOUR) = charttime OR timezone('America/New_York', timezone('America/New_York', charttime) - INTERVAL 1 HOUR) = charttime THEN NULL ELSE timezone('UTC', timezone('America/New_York', charttime)) END AS recorded_dttm,

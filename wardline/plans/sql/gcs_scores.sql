@@ -17,7 +17,7 @@ WITH it AS (SELECT itemid, category AS cat, label FROM code_map WHERE sheet = 'a
                        WHEN pv = 0 THEN coalesce(m, 6) + coalesce(v, 5) + coalesce(e, 4)
                        ELSE coalesce(m, pm, 6) + coalesce(v, pv, 5) + coalesce(e, pe, 4) END AS total
         FROM p),
-  j AS (SELECT t.*, i.hadm_id FROM t JOIN icustays i ON t.stay_id = i.stay_id),
+  j AS (SELECT t.*, i.hadm_id FROM t JOIN (SELECT DISTINCT stay_id, hadm_id FROM icustays WHERE hadm_id IS NOT NULL) i ON t.stay_id = i.stay_id),
   rows AS (
     SELECT hadm_id, charttime, 'gcs' AS assessment_name, 'gcs_total' AS assessment_category, total AS numerical_value FROM j
     UNION ALL SELECT hadm_id, charttime, 'gcs_motor', 'gcs_motor', coalesce(m, pm) FROM j

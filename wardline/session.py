@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). Only when none is configured -- a local session, as in tests -- a
-    private folder is created and registered.
+    folder). A local session without one gets a private folder; on a cluster
+    that would be a different folder on every machine, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="wardline-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
@@ -65,7 +71,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-_SHARED: list[DataFrame] = []
+_SHARED: ContextVar[list[DataFrame]] = ContextVar("shared frames", default=[])
 
 
 def shared(df: DataFrame) -> DataFrame:
@@ -76,15 +82,26 @@ def shared(df: DataFrame) -> DataFrame:
     scans). Persisting it (memory, spilling to disk; recomputed from lineage
     if an executor is lost) makes both branches read one materialisation.
     """
-    _SHARED.append(df)
+    _SHARED.get().append(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def release_shared() -> None:
-    """Drop the materialisations made by :func:`shared` so far.
+    """Drop the materialisations made by :func:`shared` so far, in this job only.
 
-    Call after the results that used them have been written (the table
-    build, each stream micro-batch and the timing script do).
+    Call after the results that used them have been written.
     """
-    while _SHARED:
-        _SHARED.pop().unpersist()
+    frames = _SHARED.get()
+    while frames:
+        frames.pop().unpersist()
+
+
+@contextmanager
+def own_shared() -> Iterator[None]:
+    """A job whose materialisations are its own: dropped at its end, and only those."""
+    token = _SHARED.set([])
+    try:
+        yield
+    finally:
+        release_shared()
+        _SHARED.reset(token)

@@ -80,10 +80,10 @@ def conform_to_schema(df: DataFrame, schema: StructType, nan_to_null: bool = Tru
     return df.select(*cols)
 
 
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, root: str, name: str, nan_to_null: bool = True) -> DataFrame:
     """Read one source table from ``root`` with its declared schema."""
     df = spark.read.parquet(table_path(root, name))
-    return conform_to_schema(df, source_schema(name))
+    return conform_to_schema(df, source_schema(name), nan_to_null)
 
 
 def csv_path(root: str, name: str, compressed: bool = True) -> str:
@@ -93,15 +93,18 @@ def csv_path(root: str, name: str, compressed: bool = True) -> str:
 
 def read_source_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a raw CSV export (with header) of a source table with its declared
-    schema; times are read as zone-less values. Gzip files are not
-    splittable, so each file is one task until the data is repartitioned."""
+    schema; times are read as zone-less values. Quoted cells may hold commas,
+    doubled quotes and line breaks. A damaged row fails the read instead of
+    losing data. Gzip files are not splittable, so each file is one task until
+    the data is repartitioned."""
     schema = source_schema(name)
     df = (spark.read.schema(schema)
           .option("header", True)
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-          .option("mode", "PERMISSIVE")
+          .option("multiLine", True).option("escape", '"')
+          .option("mode", "FAILFAST")
           .csv(path))
-    return conform_to_schema(df, schema)
+    return conform_to_schema(df, schema, nan_to_null=False)
 
 
 def read_mapping_sheet(spark: SparkSession, path: str, sheet: str, columns: dict[str, str],
