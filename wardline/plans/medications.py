@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.time import local_to_utc
 from wardline.operators.dedup import dedup_drop_null_values, dedup_within_tolerance, keep_one_per_key
-from wardline.operators.temporal import day_bucket, previous_in_order
+from wardline.operators.temporal import day_bucket, next_in_order, previous_in_order, sequence_number
 from wardline.plans.schemas import conform_output, id_text
 from wardline.sources.catalog import Sources
 from wardline.sources.events import ItemDictionary
@@ -38,17 +38,20 @@ def medication_item_ids(codes: CodeMap) -> list[int]:
     return codes.item_ids("meds", not_in_or_null(F.col("decision"), MED_EXCLUDED_DECISIONS))
 
 
-def medication_intervals(inputevents: DataFrame, codes: CodeMap) -> DataFrame:
-    """Infusion segments of mapped drugs, boluses and pushes removed; segments
-    sharing admission, drug, start and rate count once (the first by end and
-    store time)."""
+def medication_rows(inputevents: DataFrame, codes: CodeMap) -> DataFrame:
+    """Infusion segments of mapped drugs, boluses and pushes removed."""
     ids = medication_item_ids(codes)
     rows = inputevents.where(F.col("itemid").isin(ids)
                              & ~F.col("ordercategoryname").eqNullSafe(F.lit(BOLUS_CATEGORY))
                              & ~F.col("ordercategorydescription").eqNullSafe(F.lit(PUSH_DESCRIPTION)))
-    rows = rows.select("hadm_id", "itemid", "linkorderid", "orderid", "starttime", "endtime", "storetime",
+    return rows.select("hadm_id", "itemid", "linkorderid", "orderid", "starttime", "endtime", "storetime",
                        "rate", "rateuom", "statusdescription")
-    return keep_one_per_key(rows, ["hadm_id", "itemid", "starttime", "rate"],
+
+
+def medication_intervals(inputevents: DataFrame, codes: CodeMap) -> DataFrame:
+    """:func:`medication_rows`; segments sharing admission, drug, start and rate
+    count once (the first by end and store time)."""
+    return keep_one_per_key(medication_rows(inputevents, codes), ["hadm_id", "itemid", "starttime", "rate"],
                             order=["endtime", "storetime", "orderid"])
 
 
@@ -74,6 +77,34 @@ def interval_events(intervals: DataFrame) -> DataFrame:
         .drop("prev_time", "prev_action")
 
 
+def infusion_event_sequence(inputevents: DataFrame, codes: CodeMap) -> DataFrame:
+    """Start and end of every infusion, numbered per admission and drug, with the minutes since the
+    event before (negative where infusions overlap) and the neighbouring actions.
+
+    Infusions are ordered and numbered; the events between two infusions follow from
+    that, so each infusion needs only its neighbours.
+    """
+    late = F.coalesce("storetime", F.lit("9999-12-31").cast("timestamp_ntz"))  # no store time comes last
+    rows = medication_rows(inputevents, codes).withColumn("_stored", late)
+    rows = keep_one_per_key(rows, ["hadm_id", "itemid", "starttime", "rate"], order=["endtime", "_stored", "orderid"])
+    keys, order, day = ["hadm_id", "itemid"], ["starttime", "endtime", "_stored", "orderid"], day_bucket("starttime")
+    rows = previous_in_order(rows, keys, order, day, ["endtime", "statusdescription", "orderid"], prefix="_before_")
+    rows = next_in_order(rows, keys, order, day, ["orderid"], prefix="_after_")
+    rows = sequence_number(rows, keys, order, day, "_number")
+
+    def event(number, time, action, dose, since, before, after):
+        minutes = F.timestamp_diff("MICROSECOND", since, time) / 60e6
+        return F.struct(number.alias("event_number"), "orderid", time.alias("event_time"), action.alias("action"),
+                        dose.cast("double").alias("dose_rate"), minutes.alias("gap_minutes"), before.alias("previous_action"),
+                        after.alias("next_action"))
+
+    start, end, status, begun = F.col("starttime"), F.col("endtime"), F.col("statusdescription"), F.lit(START_ACTION)
+    first = event(F.col("_number") * 2 - 1, start, begun, F.col("rate"), F.col("_before_endtime"),
+                  F.col("_before_statusdescription"), status)
+    second = event(F.col("_number") * 2, end, status, F.lit(None), start, begun, F.when(F.col("_after_orderid").isNotNull(), begun))
+    return rows.select("hadm_id", "itemid", F.inline(F.array(first, second)))
+
+
 def medication_interval_events(inputevents: DataFrame, codes: CodeMap) -> DataFrame:
     ev = interval_events(medication_intervals(inputevents, codes))
     return ev.select(id_text("hadm_id").alias("hospitalization_id"),
@@ -148,6 +179,11 @@ def fuzzy_map_medication_names(d_items: DataFrame, codes: CodeMap) -> DataFrame:
 
 # -- jobs -----------------------------------------------------------------------------------
 
+def infusion_event_sequence_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return infusion_event_sequence(s.inputevents, CodeMap(s.code_map))
+
+
 def medication_interval_events_job(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return medication_interval_events(s.inputevents, CodeMap(s.code_map))
