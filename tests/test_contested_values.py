@@ -9,7 +9,8 @@ from tests.tables import code_map, table, ts
 from wardline.functions.clinical import is_decimal_text, leading_score
 from wardline.plans.assessments import gcs_scores
 from wardline.plans.intervals import interval_coverage
-from wardline.sources.catalog import table_path
+from wardline.sources.catalog import read_source, table_path
+from wardline.sources.events import ItemDictionary
 from wardline.sources.mappings import CodeMap
 from wardline.sources.staging import stage_source_tables
 from wardline.streaming.incremental import upsert_by_key, with_day
@@ -23,6 +24,17 @@ def test_coma_scores_only_for_stays_with_an_admission_and_once_per_stay(spark):
     assert len(rows) == 4 and {r["hospitalization_id"] for r in rows} == {"20"}
 
 
+def test_tables_beyond_their_ceilings_give_the_same_items(spark, data_root):
+    sheets = read_source(spark, os.path.join(data_root, "sf0.001"), "code_map")
+    items = read_source(spark, os.path.join(data_root, "sf0.001"), "d_items")
+    small, large = CodeMap(sheets), CodeMap(sheets, max_rows=1)
+    assert small.item_ids("labs") == large.item_ids("labs") and small.source_codes("race") == large.source_codes("race")
+    ids = CodeMap(sheets).item_ids("resp")
+    small, large = ItemDictionary(items), ItemDictionary(items, max_rows=1)
+    assert small.routes(ids) == large.routes(ids)
+    assert small.ids_where(F.col("param_type") == "Text") == large.ids_where(F.col("param_type") == "Text")
+
+
 def test_only_numbers_are_scores(spark):
     texts = ["-2 Light sedation", "+1 Anxious", "0  Alert", "Infusing", "Nan", "1d later", None]
     frame = spark.createDataFrame([(t,) for t in texts], "t string").select(leading_score(F.col("t")).alias("s"))

@@ -23,12 +23,12 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 def find_duplicates(df: DataFrame, keys: Sequence[str], count_col: str = "group_rows") -> DataFrame:
     """Every row whose key occurs more than once, with the size of its group.
 
-    Nulls compare equal. A window count over the key: one scan, one shuffle
-    of the rows by a fine-grained key (a key group is small even when an
-    entity is large).
+    Nulls compare equal. Only the keys are counted; the few that repeat are then
+    joined to the rows, so Spark can drop most rows before it shuffles them.
     """
-    counted = df.withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return counted.where(F.col(count_col) > 1)
+    key = F.struct(*[F.col(k) for k in keys])
+    repeated = df.groupBy(key.alias("_repeated")).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+    return df.join(repeated, key == F.col("_repeated")).select(*df.columns, count_col)
 
 
 def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] | None = None) -> DataFrame:

@@ -64,18 +64,15 @@ class ItemDictionary:
         ids = {int(i) for i in item_ids}
         if not ids:
             return {}
-        if not self.small:
-            raise ValueError("item dictionary exceeds its size ceiling")
+        rows = self._rows if self.small else self.df.where(F.col("itemid").isin(sorted(ids))).select("itemid", "linksto").distinct().collect()
         out: dict[str, set[int]] = {}
-        for r in self._rows:
+        for r in rows:
             if r["itemid"] is not None and int(r["itemid"]) in ids and r["linksto"] is not None:
                 out.setdefault(r["linksto"], set()).add(int(r["itemid"]))
         return {k: sorted(v) for k, v in out.items()}
 
     def ids_where(self, cond) -> list[int]:
-        if not self.small:
-            raise ValueError("item dictionary exceeds its size ceiling")
-        return sorted({int(r["itemid"]) for r in self.local().where(cond).select("itemid").collect()
+        return sorted({int(r["itemid"]) for r in self.local().where(cond).select("itemid").distinct().collect()
                        if r["itemid"] is not None})
 
 

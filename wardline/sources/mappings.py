@@ -113,13 +113,12 @@ class CodeMap:
         return cond & where if where is not None else cond
 
     def item_ids(self, name: str, where: Column | None = None) -> list[int]:
-        """Distinct item ids of a sheet (optionally filtered).
+        """Distinct item ids of a sheet (optionally filtered), for filters that reach the scans.
 
-        Raises when the sheet is beyond the proven size ceiling; callers that
-        must scale past it use :meth:`item_rows` in a semi join instead.
+        From a table beyond the row ceiling only the ids are collected.
         """
         if not self.small:
-            raise ValueError("code_map exceeds its size ceiling; use item_rows() in a join")
+            return sorted(int(r["itemid"]) for r in self.item_rows(name, where).select("itemid").distinct().collect())
         return sorted({int(r["itemid"]) for r in self._rows_where(self._cond(name, "itemid", where))})
 
     def latest_items(self, name: str, where: Column | None = None) -> DataFrame:
@@ -131,7 +130,8 @@ class CodeMap:
     def source_codes(self, name: str) -> list[str]:
         """Distinct text keys of a sheet."""
         if not self.small:
-            raise ValueError("code_map exceeds its size ceiling")
+            codes = self.sheet(name).where(F.col("source_code").isNotNull()).select("source_code")
+            return sorted(r["source_code"] for r in codes.distinct().collect())
         return sorted({r["source_code"] for r in self._rows_where(self._cond(name, "source_code", None))})
 
     # -- text lookups -------------------------------------------------------------
