@@ -13,7 +13,8 @@ per few dozen units instead of one row per position.
    passage), the windows themselves have to be compared. These stretches
    travel with their text to the tasks of their anchor, where an index over
    the texts (suffix array or FM-index) groups equal windows. Anchors with
-   very many different stretches are dealt by window instead of by anchor.
+   very many different stretches are dealt by window instead of by anchor;
+   the commonest, found in a first pass, also by stretch in step 1.
 3. The marked runs are collected per document.
 """
 
@@ -31,6 +32,8 @@ from xxhash import xxh3_64_intdigest
 from wardline.llm.corpus import document_key, squeezed, text_version, unsqueezed, written
 from wardline.llm.textbatch import WindowHash, byte_codes, mixed, slices, sliding_minimum, text_bytes, word_bounds
 
+# Anchors that are dealt by content from the start.
+CROWDED_MOST = 10_000
 # Text that one index covers.
 INDEX_BYTES = 4 << 20
 _WIDTH, _START = 7, 36  # bits of a place: text version, start, windows less one
@@ -136,7 +139,38 @@ def _column(table, name: str) -> np.ndarray:
     return table.column(name).to_numpy() if isinstance(table, pa.Table) else table.column(name).to_numpy(False)
 
 
-def _scan(rule: WindowRule):
+def _crowds(rule: WindowRule):
+    """Anchors with several different stretches in one batch and their number; anchor 0 has the number of all stretches."""
+    least = max(2, rule.spread_above // 64)
+
+    def crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch.column("text"))
+            parts = [np.zeros((2, 0), np.uint64)]
+            for i, j in slices(bounds):
+                codes, own, _, _ = rule.units(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
+                parts.append(np.stack(stretches(codes, own, rule)[:2]))
+            anchor, content = np.concatenate(parts, 1)
+            order = np.lexsort((content, anchor))
+            anchor, content = anchor[order], content[order]
+            anchor = anchor[_firsts(anchor, content)[0]]
+            first = np.flatnonzero(_firsts(anchor)[0])
+            count = np.diff(np.append(first, len(anchor)))
+            many = count >= least
+            yield _batch({"anchor": np.append(anchor[first[many]].view(np.int64), 0), "n": np.append(count[many], len(anchor))})
+    return crowds
+
+
+def crowded_anchors(docs: DataFrame, rule: WindowRule) -> np.ndarray:
+    """The anchors that hold more than a ten-thousandth of all stretches (so at most ten thousand), sorted."""
+    counts = docs.select("text").mapInArrow(_crowds(rule), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    total = counts.where("anchor = 0").first()
+    least = max(rule.spread_above, total["n"] // CROWDED_MOST if total else 0)
+    rows = counts.where((F.col("anchor") != 0) & (F.col("n") > least)).orderBy(F.desc("n"), "anchor").limit(CROWDED_MOST).collect()
+    return np.sort(np.array([r["anchor"] for r in rows], np.int64))
+
+
+def _scan(rule: WindowRule, crowded: np.ndarray):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, versions = _column(batch, "doc_key"), _column(batch, "version")
@@ -156,9 +190,13 @@ def _scan(rule: WindowRule):
             known = rule.later(key, start, first)
             k, v, s, n = _runs(key[known], version[known], start[known], windows[known] + rule.length - 1)
             left = ~known
+            route, content = anchor[left].view(np.int64), content[left].view(np.int64) | 3
+            apart = np.isin(route, crowded)
+            route = np.where(apart, content, route)
+            content = np.where(apart, content, content ^ 2)
             yield _batch({
-                "route": np.concatenate([anchor[left].view(np.int64), mixed(k.view(np.uint64)).view(np.int64)]),
-                "stretch": np.concatenate([content[left].view(np.int64) | 1, n << 1]),  # even: a run that is known to repeat
+                "route": np.concatenate([route, mixed(k.view(np.uint64)).view(np.int64)]),
+                "stretch": np.concatenate([content, n << 1]),  # even: a run that is known to repeat; bit 1: dealt by content
                 "doc_key": np.concatenate([key[left], k]),
                 "place": np.concatenate([_place(version[left], start[left], windows[left]), _place(v, s, np.ones_like(s))]),
             })
@@ -184,13 +222,14 @@ def _compare(rule: WindowRule):
         k.append(key[again]), v.append(place[again] >> (_START + _WIDTH)), s.append(start[again])
         n.append((place[again] & 127) + rule.length)
         k, v, s, n = _runs(*(np.concatenate(x) for x in (k, v, s, n)))
-        open_ = ~again & (different > 1)
+        apart = (content & 2) > 0
+        open_ = ~again & ((different > 1) | apart)
         yield _batch({
             "doc_key": np.concatenate([k, key[open_]]),
             "place": np.concatenate([_place(v, s, np.ones_like(s)), place[open_]]),
             "units": np.concatenate([n, np.zeros(open_.sum(), np.int64)]),
             "anchor": np.concatenate([np.zeros_like(k), anchor[open_]]),
-            "spread": np.concatenate([np.zeros(len(k), bool), different[open_] > rule.spread_above]),
+            "spread": np.concatenate([np.zeros(len(k), bool), (different > rule.spread_above)[open_] | apart[open_]]),
         })
     return compare
 
@@ -279,7 +318,7 @@ def with_repeated_runs(docs: DataFrame, rule: WindowRule) -> DataFrame:
     """
     docs = docs.select("doc_id", document_key().alias("doc_key"), text_version().alias("version"), "text")
     version = F.shiftright("place", _START + _WIDTH).alias("version")
-    scanned = docs.select("doc_key", "version", "text").mapInArrow(_scan(rule), _STRETCHES)
+    scanned = docs.select("doc_key", "version", "text").mapInArrow(_scan(rule, crowded_anchors(docs, rule)), _STRETCHES)
     marks = written(scanned.repartition("route").mapInArrow(_compare(rule), _MARKS), "repeat-marks")
     unclear = (marks.where("units = 0").groupBy("doc_key", version)
                .agg(F.collect_list(F.struct("place", "anchor", "spread")).alias("marks")))
