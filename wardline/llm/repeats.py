@@ -164,6 +164,7 @@ def _crowds(rule: WindowRule):
 def crowded_anchors(docs: DataFrame, rule: WindowRule) -> np.ndarray:
     """The anchors that hold more than a ten-thousandth of all stretches (so at most ten thousand), sorted."""
     counts = docs.select("text").mapInArrow(_crowds(rule), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = written(counts, "anchor-counts")
     total = counts.where("anchor = 0").first()
     least = max(rule.spread_above, total["n"] // CROWDED_MOST if total else 0)
     rows = counts.where((F.col("anchor") != 0) & (F.col("n") > least)).orderBy(F.desc("n"), "anchor").limit(CROWDED_MOST).collect()
