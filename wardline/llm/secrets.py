@@ -16,7 +16,7 @@ STRONG = {
 }
 # Mean something only beside the other parts of a credential.
 WEAK = {
-    "key": (r"\b[A-Za-z+/]{0,64}+[0-9][A-Za-z0-9+/]{14,}+", 0, 16, "[A-Za-z]"),
+    "key": (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{16,}+", 0, 16, "^(?=[^0-9]*+[0-9])[^A-Za-z]*+[A-Za-z]"),
     "endpoint": (r"\b(?:https?://[^\s\"'<>]+|\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b)", 0, 7),
 }
 # What must stand in scope of a weak part for it to be reported.
