@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,11 @@ GRAM_BYTES, GRAMS = 4, 1 << 16
 # Log-odds it costs to change the language between two words.
 SWITCH = 6.0
 
-# First and last lead byte (UTF-8) of each script. Punctuation and symbols, from C2, E2 and F0, are no letters.
+# First and last lead byte (UTF-8) of each script. Other characters than letters share these bytes.
 SCRIPTS = {
-    "latin": (0xC3, 0xCA), "greek": (0xCD, 0xCF), "cyrillic": (0xD0, 0xD4), "armenian": (0xD5, 0xD5), "hebrew": (0xD6, 0xD7),
+    "latin": (0xC2, 0xCC), "greek": (0xCD, 0xCF), "cyrillic": (0xD0, 0xD4), "armenian": (0xD5, 0xD5), "hebrew": (0xD6, 0xD7),
     "arabic": (0xD8, 0xDB), "other": (0xDC, 0xDF), "indic": (0xE0, 0xE0), "asian": (0xE1, 0xE1), "kana": (0xE3, 0xE3),
-    "han": (0xE4, 0xE9), "hangul": (0xEA, 0xED), "wide": (0xEF, 0xEF),
+    "han": (0xE4, 0xE9), "hangul": (0xEA, 0xED), "wide": (0xEF, 0xEF), "old": (0xE2, 0xE2), "far": (0xF0, 0xF4),
 }
 _SCRIPT = np.zeros(256, np.uint16)  # one bit per script; 0 is no letter
 _SCRIPT[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = 1
@@ -32,16 +35,47 @@ for _bit, (_low, _high) in enumerate(SCRIPTS.values()):
     _SCRIPT[_low:_high + 1] = 1 << _bit
 
 
+@cache
+def _letters_and_marks() -> np.ndarray:
+    """By code point: 1 for letters, 2 for marks, which belong to the word they stand in, and 0 for all others."""
+    kinds = {"L": 1, "M": 2}
+    return np.array([kinds.get(category(chr(c))[0], 0) for c in range(sys.maxunicode + 1)], np.uint8)
+
+
+def _code_points(data: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """Characters of two bytes and more, by the places of their first bytes."""
+    first = data[leads].astype(np.int64)
+    more = 1 + (first >= 0xE0).astype(np.int64) + (first >= 0xF0)
+    out = first & (0x3F >> more)
+    for i in range(1, 4):
+        longer = np.flatnonzero(more >= i)
+        out[longer] = out[longer] << 6 | data[leads[longer] + i] & 0x3F
+    return out
+
+
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words as runs of letters: starts, ends, scripts and first word per text, and the folded letters (0 between)."""
+    """Words as runs of letters and their marks: starts, ends, scripts and first word per text, and the folded letters (0 between)."""
     script = _SCRIPT[data]
+    inside = script > 0
     if len(data) and data.max() >= 0x80:
+        leads = np.flatnonzero(data >= 0xC0)
+        kind = _letters_and_marks()[_code_points(data, leads)]
+        script[leads[kind != 1]] = 0
+        inside[leads] = kind > 0
         follows = (data & 0xC0) == 0x80
-        script = script[np.maximum.accumulate(np.where(follows, 0, np.arange(len(data))))]
-    letters = folded(data)
-    letters[script == 0] = 0
-    starts, ends, first = runs(script > 0, bounds)
+        own = np.maximum.accumulate(np.where(follows, 0, np.arange(len(data))))
+        script, inside = script[own], inside[own]
+    starts, ends, first = runs(inside, bounds)
     kinds = np.bitwise_or.reduceat(script, starts) if len(starts) else script[:0]
+    if not kinds.all():  # marks without a letter are no word
+        change = np.zeros(len(data) + 1, np.int8)
+        change[starts[kinds == 0]] += 1
+        change[ends[kinds == 0]] -= 1
+        inside &= np.cumsum(change[:-1], dtype=np.int8) == 0
+        starts, ends, kinds = starts[kinds > 0], ends[kinds > 0], kinds[kinds > 0]
+        first = np.searchsorted(starts, bounds)
+    letters = folded(data)
+    letters[~inside] = 0
     return starts, ends, kinds, first, letters
 
 
