@@ -35,15 +35,17 @@ class WordTokenizer:
 
     For vocabularies that never join text across white space: a word's ids do not
     depend on its neighbours. Punctuation that ends a word of letters is looked
-    up apart from it, as the vocabulary splits there too.
+    up apart from it, as the vocabulary splits there too. Texts that may hold one of
+    the added tokens, such as an end mark, are encoded whole.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._encoder = Tokenizer.from_str(definition)
-        self._encoder.encode_special_tokens = True
         self._mark = self._encode(_MARK)
-        model = json.loads(definition)["model"]
+        parsed = json.loads(definition)
+        model = parsed["model"]
+        self._added = [token["content"] for token in parsed.get("added_tokens") or []]
         suffix = model.get("end_of_word_suffix")
         self._ends = np.zeros(max(model["vocab"].values()) + 1, bool)
         self._ends[[i for token, i in model["vocab"].items() if suffix and token.endswith(suffix)]] = True
@@ -70,6 +72,18 @@ class WordTokenizer:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the bounds of each text's ids."""
+        whole = pa.array(np.zeros(len(texts), bool))
+        for token in self._added:
+            whole = pc.or_(whole, pc.match_substring(texts, token, ignore_case=True))
+        if not pc.any(whole).as_py():
+            return self._ids_by_word(texts)
+        ids, bounds = self._ids_by_word(pc.if_else(whole, "", texts))
+        parts = np.split(ids, bounds[1:-1] - bounds[0])
+        for i in np.flatnonzero(whole.to_numpy(False)).tolist():
+            parts[i] = self._encode(texts[i].as_py())
+        return np.concatenate(parts), np.append(0, np.cumsum([len(p) for p in parts]))
+
+    def _ids_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.if_else(pc.string_is_ascii(texts), pc.ascii_lower(texts), texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
