@@ -77,10 +77,8 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
              .where("counts").select("row", order, "kind", (F.col("end") - F.col("size")).alias("start"), "end"))
     strong = F.col("kind").isin(*STRONG)
     in_order = Window.partitionBy("row").orderBy("start", "order")
-    covered = F.coalesce(F.max(F.when(strong, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"), F.lit(False))
-    next_strong = F.min(F.when(strong, F.col("start"))).over(in_order.rowsBetween(1, Window.unboundedFollowing))
-    inside = covered | F.coalesce(next_strong < F.col("end"), F.lit(False))
-    spans = spans.withColumn("inside", inside).where(strong | ~F.col("inside")).drop("inside")
+    covered = F.max(F.when(strong, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("end")
+    spans = spans.withColumn("covered", F.coalesce(covered, F.lit(False))).where(strong | ~F.col("covered")).drop("covered")
 
     by_identifier = _in_scope(spans.where(~strong), spans.where(F.col("kind").isin(*IDENTIFIERS)), scope_chars)
     endpoints = _in_scope(by_identifier.where("kind = 'endpoint'"), spans.where(F.col("kind").isin(*SECRETS)), scope_chars)
