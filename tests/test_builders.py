@@ -92,7 +92,7 @@ def test_respiratory_device_priority_and_tracheostomy(spark, codes):
         dict(hadm_id=2, itemid=910002, charttime=ts("2036-01-01 08:00"), valuenum=0.1),
     ]
     procs = table(spark, "procedureevents", [])
-    out = respiratory_support_local(chart(spark, rows), procs, table(spark, "d_items", D_ITEMS), codes)
+    out = respiratory_support_local(chart(spark, rows), procs, codes)
     got = sorted((r["hadm_id"], r["time"].hour, r["device_name"], r["device_category"], r["fio2_set"],
                   r["tracheostomy"]) for r in out.collect())
     assert got == [
@@ -105,8 +105,7 @@ def test_respiratory_device_priority_and_tracheostomy(spark, codes):
 
 def test_respiratory_rejects_none_outside_devices(spark, codes):
     rows = [dict(hadm_id=1, itemid=910003, charttime=ts("2036-01-01 08:00"), value="None")]
-    out = respiratory_support_local(chart(spark, rows), table(spark, "procedureevents", []),
-                                    table(spark, "d_items", D_ITEMS), codes)
+    out = respiratory_support_local(chart(spark, rows), table(spark, "procedureevents", []), codes)
     with pytest.raises(Exception, match="outside the device item"):
         out.collect()
 
@@ -223,3 +222,13 @@ def test_position_is_exact_text(spark, codes):
             for h, v in [(1, "Prone"), (1, "prone"), (1, "Prone "), (1, None), (None, "Prone"), (1, "Prone")]]
     got = sorted(r["position_category"] for r in build_position(chart(spark, rows), codes).collect())
     assert got == ["not_prone", "not_prone", "not_prone", "prone", "prone", "prone"]
+
+
+def test_respiratory_keeps_items_the_dictionary_lacks(spark):
+    """The sheet alone names the items; one from each event table."""
+    codes = CodeMap(code_map(spark, [("resp", 1, None, 911001, "peep_set", None, "PEEP", None),
+                                     ("resp", 2, None, 911002, "tracheostomy", None, "Tracheostomy", None)]))
+    rows = [dict(hadm_id=1, itemid=911001, charttime=ts("2036-01-01 08:00"), valuenum=5.0)]
+    procs = table(spark, "procedureevents", [dict(hadm_id=1, itemid=911002, endtime=ts("2036-01-01 09:00"), value=1.0)])
+    got = respiratory_support_local(chart(spark, rows), procs, codes).orderBy("time").collect()
+    assert [(r["peep_set"], r["tracheostomy"]) for r in got] == [(5.0, False), (None, True)]

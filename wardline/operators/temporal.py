@@ -104,6 +104,30 @@ def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.col("_rn")).cast("long").alias(out_col))
 
 
+def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: Column, value: Column,
+            out_col: str, how: str = "sum", before: bool = False) -> DataFrame:
+    """Running ``sum`` or ``max`` of ``value`` over each row and the earlier ones of its ``keys``
+    (with ``before``: over the earlier ones only; null, or 0 for a sum, if there are none).
+
+    Accumulated per (key, bucket), then combined with what the key's earlier
+    buckets amount to, taken from a one-row-per-bucket summary.
+    """
+    add = {"sum": F.sum, "max": F.max}[how]
+    d = shared(df.withColumn("_ent", _entity(keys)).withColumn("_bkt", bucket).withColumn("_val", value))
+    within = Window.partitionBy("_ent", "_bkt").orderBy(*_cols(order)).rowsBetween(
+        Window.unboundedPreceding, -1 if before else Window.currentRow)
+    d = d.withColumn("_here", add("_val").over(within))
+    earlier = Window.partitionBy("_ent").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carried = d.groupBy("_ent", "_bkt").agg(add("_val").alias("_all")).select(
+        F.col("_ent").alias("_e_ent"), F.col("_bkt").alias("_e_bkt"), add("_all").over(earlier).alias("_carried"))
+    joined = d.join(carried, (d["_ent"] == carried["_e_ent"]) & (d["_bkt"] == carried["_e_bkt"]), "left")
+    if how == "max":
+        total = F.greatest("_here", "_carried")
+    else:
+        total = F.coalesce("_here", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return joined.select(*[F.col(c) for c in df.columns], total.alias(out_col))
+
+
 def sticky_flag(df: DataFrame, keys: Sequence[str], order_col: str, flag: Column, out_col: str) -> DataFrame:
     """``out_col`` is true from the first row (by ``order_col``) where ``flag`` holds,
     onward, per key; false before it and for keys where it never holds.

@@ -37,7 +37,7 @@ BUILDERS: dict[str, Callable[[Sources, CodeMap], DataFrame]] = {
     "vitals": lambda s, c: build_vitals(s.chartevents, c),
     "labs": lambda s, c: build_labs(s.labevents, s.chartevents, c),
     "patient_assessments": lambda s, c: build_patient_assessments(s.chartevents, s.icustays, c),
-    "respiratory_support": lambda s, c: build_respiratory_support(s.chartevents, s.procedureevents, s.d_items, c),
+    "respiratory_support": lambda s, c: build_respiratory_support(s.chartevents, s.procedureevents, c),
     "medication_admin_continuous": lambda s, c: build_medication_admin_continuous(s.inputevents, s.d_items, c),
     "position": lambda s, c: build_position(s.chartevents, c),
 }

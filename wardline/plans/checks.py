@@ -98,7 +98,7 @@ def lab_failure_cases_job(spark: SparkSession, root: str) -> DataFrame:
 def validate_respiratory_support_job(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return validate_respiratory_support(
-        build_respiratory_support(s.chartevents, s.procedureevents, s.d_items, CodeMap(s.code_map)))
+        build_respiratory_support(s.chartevents, s.procedureevents, CodeMap(s.code_map)))
 
 
 def validate_patient_assessments_job(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from wardline.operators.temporal import sticky_flag
 from wardline.plans.schemas import conform_output, id_text
 from wardline.session import shared
 from wardline.sources.catalog import Sources
-from wardline.sources.events import ItemDictionary, fetch_routed_events
+from wardline.sources.events import routed_event_rows
 from wardline.sources.mappings import CodeMap
 
 TEXT_VARIABLES = ("device_name", "vent_brand_name", "mode_name")
@@ -54,11 +54,16 @@ def respiratory_items(codes: CodeMap) -> tuple[list[int], DataFrame]:
     return codes.item_ids("resp", cond), items
 
 
-def respiratory_events(dictionary: ItemDictionary, tables: dict[str, DataFrame], codes: CodeMap) -> DataFrame:
+def respiratory_events(chartevents: DataFrame, procedureevents: DataFrame, codes: CodeMap) -> DataFrame:
     """Kept respiratory values in long form: hadm_id, time, variable,
-    _sheet_row, text, num, _rank (device priority)."""
+    _sheet_row, text, num, _rank (device priority).
+
+    The sheet alone decides which items count: both event tables are filtered
+    by its ids, so an item that the item dictionary lacks is not lost.
+    """
     ids, items = respiratory_items(codes)
-    ev = fetch_routed_events(dictionary, tables, ids).where(F.col("hadm_id").isNotNull())
+    ev = (routed_event_rows("chartevents", chartevents, ids)
+          .unionByName(routed_event_rows("procedureevents", procedureevents, ids)).where(F.col("hadm_id").isNotNull()))
     ev = ev.join(items, ev["itemid"] == F.col("_item"), "inner")
     is_text = F.col("variable").isin(*TEXT_VARIABLES)
     # 'None' is a placeholder of the device item only; elsewhere it is unexpected.
@@ -101,12 +106,9 @@ def pivot_respiratory(events: DataFrame) -> DataFrame:
     return events.groupBy("hadm_id", "time").agg(*aggs)
 
 
-def respiratory_support_local(chartevents: DataFrame, procedureevents: DataFrame, d_items: DataFrame,
-                              codes: CodeMap) -> DataFrame:
+def respiratory_support_local(chartevents: DataFrame, procedureevents: DataFrame, codes: CodeMap) -> DataFrame:
     """The wide table keyed by hadm_id and local ``time`` (before UTC conversion)."""
-    dictionary = ItemDictionary(d_items)
-    tables = {"chartevents": chartevents, "procedureevents": procedureevents}
-    wide = pivot_respiratory(respiratory_events(dictionary, tables, codes))
+    wide = pivot_respiratory(respiratory_events(chartevents, procedureevents, codes))
     wide = codes.lookup(wide, strip_space(F.col(DEVICE)), "device", {"device_category": "category"})
     wide = codes.lookup(wide, MODE, "mode", {"mode_category": "category"})
     marks = (strip_space(F.col(DEVICE)).isin(*TRACHEOSTOMY_DEVICES) | (F.col("_trach_value") == 1))
@@ -121,10 +123,9 @@ def finish_respiratory(local: DataFrame) -> DataFrame:
     return conform_output(out, "respiratory_support")
 
 
-def build_respiratory_support(chartevents: DataFrame, procedureevents: DataFrame, d_items: DataFrame,
-                              codes: CodeMap) -> DataFrame:
+def build_respiratory_support(chartevents: DataFrame, procedureevents: DataFrame, codes: CodeMap) -> DataFrame:
     """Standard wide respiratory-support table."""
-    return finish_respiratory(respiratory_support_local(chartevents, procedureevents, d_items, codes))
+    return finish_respiratory(respiratory_support_local(chartevents, procedureevents, codes))
 
 
 def tracheostomy_onset(local: DataFrame) -> DataFrame:
@@ -168,11 +169,10 @@ def device_conflicts(chartevents: DataFrame, codes: CodeMap) -> DataFrame:
     rows = rows.select("hadm_id", "charttime", strip_space(F.col("value")).alias("name"))
     rows = codes.lookup(rows, "name", "device", {"category": "category"})
     rows = rows.withColumn("_rank", rank_by_list(F.col("category"), DEVICE_RANKING))
-    best = rows.groupBy("hadm_id", "charttime").agg(F.min("_rank").alias("_best"))
-    top = rows.join(best, ["hadm_id", "charttime"], "inner").where(F.col("_rank") == F.col("_best"))
-    grouped = top.groupBy("hadm_id", "charttime").agg(
-        F.first("category").alias("best_category"),
-        F.sort_array(F.collect_set("name")).alias("device_names"))
+    named = rows.groupBy("hadm_id", "charttime", "_rank").agg(
+        F.min("category").alias("best_category"), F.sort_array(F.collect_set("name")).alias("device_names"))
+    grouped = named.groupBy("hadm_id", "charttime").agg(
+        F.min_by(F.struct("best_category", "device_names"), "_rank").alias("_best")).select("hadm_id", "charttime", "_best.*")
     return grouped.where(F.size("device_names") >= 2)
 
 
@@ -180,7 +180,7 @@ def device_conflicts(chartevents: DataFrame, codes: CodeMap) -> DataFrame:
 
 def _local(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return respiratory_support_local(s.chartevents, s.procedureevents, s.d_items, CodeMap(s.code_map))
+    return respiratory_support_local(s.chartevents, s.procedureevents, CodeMap(s.code_map))
 
 
 def build_respiratory_support_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,10 @@ WITH it AS (SELECT itemid, category AS var, sheet_row FROM code_map
             WHERE sheet = 'resp' AND itemid IS NOT NULL AND category IN ('device_name', 'vent_brand_name', 'mode_name', 'fio2_set', 'lpm_set', 'tidal_volume_set', 'resp_rate_set', 'pressure_control_set', 'pressure_support_set', 'flow_rate_set', 'peak_inspiratory_pressure_set', 'inspiratory_time_set', 'peep_set', 'tidal_volume_obs', 'resp_rate_obs', 'plateau_pressure_obs', 'peak_inspiratory_pressure_obs', 'peep_obs', 'minute_vent_obs', 'mean_airway_pressure_obs', 'tracheostomy')
             QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY sheet_row DESC) = 1),
   ev AS (SELECT c.hadm_id, c.charttime AS t, it.var, it.sheet_row, c.value, c.valuenum FROM chartevents c
-         JOIN it ON c.itemid = it.itemid JOIN d_items d ON c.itemid = d.itemid AND d.linksto = 'chartevents'
+         JOIN it ON c.itemid = it.itemid
          UNION ALL
          SELECT p.hadm_id, p.endtime, it.var, it.sheet_row, CAST(NULL AS VARCHAR), p.value FROM procedureevents p
-         JOIN it ON p.itemid = it.itemid JOIN d_items d ON p.itemid = d.itemid AND d.linksto = 'procedureevents'),
+         JOIN it ON p.itemid = it.itemid),
   ev2 AS (SELECT hadm_id, t, var, sheet_row,
                  CASE WHEN var IN ('device_name', 'vent_brand_name', 'mode_name') THEN value END AS txt,
                  CASE WHEN var IN ('device_name', 'vent_brand_name', 'mode_name') THEN NULL
