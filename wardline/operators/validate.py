@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardline.session import shared
+
 REPORT_DDL = "rule STRING, column_name STRING, failures BIGINT, passed BOOLEAN"
 
 
@@ -100,3 +102,67 @@ def failure_cases(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) ->
     exploded = df.select(*keep, F.explode(F.filter(F.array(*cases), lambda s: s["failed"])).alias("_c"))
     return exploded.select(F.col("_c.rule").alias("rule"), F.col("_c.column_name").alias("column_name"),
                            *keep, F.col("_c.failure_value").alias("failure_value"))
+
+
+@dataclass(frozen=True)
+class TableRule:
+    """A rule on one column of one of several tables.
+
+    rule: ``unique`` (failures = rows whose value occurs more than once),
+    ``reference`` (rows whose non-null value is absent from ``column`` of the
+    table ``target``) or ``all_null`` (rows that hold a value).
+    """
+    table: str
+    rule: str
+    column: str
+    target: str | None = None
+
+
+def cross_table_report(tables: dict[str, DataFrame], rules: Sequence[TableRule]) -> DataFrame:
+    """One row per rule: table_name, rule, column_name, failures, passed.
+
+    Every table is read once and reduced to its key values with their row
+    counts; all references are then looked up in one join. Null keys do not fail.
+    """
+    keys: dict[str, list[str]] = {}
+    for r in rules:
+        found = keys.setdefault(r.table, [])
+        if r.rule != "all_null" and r.column not in found:
+            found.append(r.column)
+        if r.target is not None and r.column not in keys.setdefault(r.target, []):
+            keys[r.target].append(r.column)
+    empty = {t: [r.column for r in rules if r.table == t and r.rule == "all_null"] for t in keys}
+    counts = {t: shared(tables[t].groupBy(*keys[t]).agg(F.count(F.lit(1)).alias("_rows"),
+                                                         *[F.count(c).alias(f"_has_{c}") for c in empty[t]])) for t in keys}
+
+    def named(df: DataFrame, r: TableRule, failures: Column, *more: Column) -> DataFrame:
+        return df.select(F.lit(r.table).alias("table_name"), F.lit(r.rule).alias("rule"), F.lit(r.column).alias("column_name"),
+                         failures.cast("long").alias("failures"), *more)
+
+    def stacked(frames: list[DataFrame]) -> DataFrame:
+        out = frames[0]
+        for df in frames[1:]:
+            out = out.unionByName(df)
+        return out
+
+    parts, pointing, targets = [], [], {}
+    for r in rules:
+        if r.rule == "unique":
+            values = counts[r.table].groupBy(r.column).agg(F.sum("_rows").alias("_rows"))
+            parts.append(named(values.where((F.col("_rows") > 1) & F.col(r.column).isNotNull()), r, F.col("_rows")))
+        elif r.rule == "all_null":
+            parts.append(named(counts[r.table], r, F.col(f"_has_{r.column}")))
+        elif r.rule == "reference":
+            values = counts[r.table].where(F.col(r.column).isNotNull())
+            pointing.append(named(values, r, F.col("_rows"), F.lit(r.target).alias("_target"), F.col(r.column).cast("string").alias("_value")))
+            targets[r.target, r.column] = counts[r.target].select(
+                F.lit(r.target).alias("_target"), F.lit(r.column).alias("column_name"), F.col(r.column).cast("string").alias("_value")).distinct()
+        else:
+            raise ValueError(f"unknown rule kind {r.rule}")
+    if pointing:
+        lost = stacked(pointing).join(stacked(list(targets.values())), ["_target", "column_name", "_value"], "left_anti")
+        parts.append(lost.select("table_name", "rule", "column_name", "failures"))
+    # Every rule appears, also one whose table has no rows.
+    one_row = tables[rules[0].table].sparkSession.range(1)
+    totals = stacked([*(named(one_row, r, F.lit(0)) for r in rules), *parts]).groupBy("table_name", "rule", "column_name").agg(F.sum("failures").alias("failures"))
+    return totals.withColumn("passed", F.col("failures") == 0)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.profile import null_profile
-from wardline.operators.validate import Rule, failure_cases, validation_report
+from wardline.operators.validate import Rule, TableRule, cross_table_report, failure_cases, validation_report
 from wardline.plans.assessments import build_patient_assessments
+from wardline.plans.build import BUILDERS
 from wardline.plans.labs import build_labs
 from wardline.plans.respiratory import build_respiratory_support
 from wardline.plans.schemas import output_schema
@@ -81,6 +82,25 @@ def lab_table_null_profile(labs: DataFrame) -> DataFrame:
     return null_profile(labs, LAB_TABLE_PROFILE_COLUMNS, ["lab_category"])
 
 
+# Columns of the labs table that its sources cannot fill.
+LAB_ALWAYS_EMPTY = ("lab_order_dttm", "lab_order_name", "lab_order_category", "lab_specimen_name", "lab_specimen_category",
+                    "lab_loinc_code")
+TABLE_RULES = (
+    TableRule("patient", "unique", "patient_id"),
+    TableRule("hospitalization", "unique", "hospitalization_id"),
+    *(TableRule(t, "reference", "patient_id", "patient") for t in ("hospitalization", "adt")),
+    *(TableRule(t, "reference", "hospitalization_id", "hospitalization")
+      for t in ("adt", "vitals", "labs", "patient_assessments", "respiratory_support", "position")),
+    *(TableRule("labs", "all_null", c) for c in LAB_ALWAYS_EMPTY),
+)
+
+
+def validate_standard_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Check the standard tables (by name) together: repeated keys, ids that the patient or
+    hospitalization table lacks, and columns that must stay empty. Reports every rule, changes nothing."""
+    return cross_table_report(tables, TABLE_RULES)
+
+
 # -- jobs -------------------------------------------------------------------------------------
 
 def validate_labs_job(spark: SparkSession, root: str) -> DataFrame:
@@ -109,3 +129,9 @@ def validate_patient_assessments_job(spark: SparkSession, root: str) -> DataFram
 def lab_table_null_profile_job(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return lab_table_null_profile(build_labs(s.labevents, s.chartevents, CodeMap(s.code_map)))
+
+
+def validate_standard_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    codes = CodeMap(s.code_map)
+    return validate_standard_tables({name: BUILDERS[name](s, codes) for name in sorted({r.table for r in TABLE_RULES})})

@@ -1,17 +1,27 @@
-"""Dialysis procedures with what was charted during them."""
+"""Dialysis procedures with what was charted during them, and the therapy table of continuous dialysis."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.time import local_to_utc
 from wardline.operators.joins import interval_join
+from wardline.plans.profiling import crrt_events
+from wardline.plans.schemas import conform_output, id_text
+from wardline.session import own_shared, scratch_path, shared
 from wardline.sources.catalog import Sources
 from wardline.sources.events import ItemDictionary
+from wardline.sources.mappings import CodeMap
+from wardline.sources.staging import write_table
 
 HEMODIALYSIS, CONTINUOUS = "Hemodialysis", "Dialysis - CRRT"
 FLUID_REMOVED, DIALYSATE_RATE = "Ultrafiltrate Output", "Dialysate Rate"
 BUFFER_SECONDS = 3600
+# Variables of continuous dialysis: the mode is text, the others are numbers.
+CRRT_MODE = "crrt_mode_name"
+CRRT_NUMBERS = ("blood_flow_rate", "pre_filter_replacement_fluid_rate", "post_filter_replacement_fluid_rate",
+                "dialysate_flow_rate", "ultrafiltration_out")
 
 
 def _labelled(events: DataFrame, d_items: DataFrame, *labels: str) -> DataFrame:
@@ -52,6 +62,56 @@ def dialysis_session_summary(procedureevents: DataFrame, chartevents: DataFrame,
         "ultrafiltrate_total", F.coalesce("_rates", F.lit(0)).alias("n_dialysate_rates"))
 
 
+def crrt_readings(chartevents: DataFrame, codes: CodeMap) -> DataFrame:
+    """Chart rows of continuous dialysis that hold a value, each marked ``irreconcilable`` if its
+    hospitalization, time and variable carry different values.
+
+    Rows are dealt by hospitalization and time once; the comparison and the
+    table built from it both use that layout.
+    """
+    rows = crrt_events(chartevents, codes).where(F.col("hadm_id").isNotNull())
+    is_mode = F.col("crrt_variable") == CRRT_MODE
+    rows = rows.where(F.when(is_mode, F.col("value").isNotNull()).otherwise(
+        F.col("crrt_variable").isin(*CRRT_NUMBERS) & F.col("valuenum").isNotNull()))
+    text, number = F.when(is_mode, F.col("value")), F.when(~is_mode, F.col("valuenum"))
+    cell = Window.partitionBy("hadm_id", "charttime", "crrt_variable")
+    differ = (F.min(text).over(cell) < F.max(text).over(cell)) | (F.min(number).over(cell) < F.max(number).over(cell))
+    return rows.repartition("hadm_id", "charttime").withColumn("irreconcilable", F.coalesce(differ, F.lit(False)))
+
+
+def crrt_therapy(readings: DataFrame) -> DataFrame:
+    """Standard wide table of continuous dialysis from :func:`crrt_readings`: one row per hospitalization
+    and time; cells with different values are null, and a time with nothing else has no row."""
+    def cell(variable: str, column: str):
+        return F.max(F.when(F.col("crrt_variable") == variable, F.col(column))).alias(variable)
+
+    wide = readings.where(~F.col("irreconcilable")).groupBy("hadm_id", "charttime").agg(
+        cell(CRRT_MODE, "value"), *[cell(v, "valuenum") for v in CRRT_NUMBERS])
+    return conform_output(wide.select(id_text("hadm_id").alias("hospitalization_id"), local_to_utc("charttime").alias("recorded_dttm"),
+                                      "*"), "crrt_therapy")
+
+
+def crrt_quarantine(readings: DataFrame) -> DataFrame:
+    """The chart rows behind the cells that the therapy table leaves null, to be settled by hand."""
+    return readings.where("irreconcilable").drop("irreconcilable")
+
+
+def write_crrt_therapy(chartevents: DataFrame, codes: CodeMap, folder: str) -> DataFrame:
+    """Write ``crrt_therapy.parquet`` and ``crrt_quarantine.parquet`` under ``folder`` from one pass
+    over the chart rows; returns the therapy table as written."""
+    with own_shared():
+        readings = shared(crrt_readings(chartevents, codes))
+        write_table(crrt_therapy(readings), f"{folder}/crrt_therapy.parquet")
+        write_table(crrt_quarantine(readings), f"{folder}/crrt_quarantine.parquet")
+    return chartevents.sparkSession.read.parquet(f"{folder}/crrt_therapy.parquet")
+
+
+def build_crrt_therapy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the therapy table and its quarantine in a fresh folder under the shared checkpoint root."""
+    s = Sources(spark, root)
+    return write_crrt_therapy(s.chartevents, CodeMap(s.code_map), scratch_path(spark, "crrt-therapy"))
+
+
 def hemodialysis_rates_job(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return hemodialysis_rates(s.procedureevents, s.chartevents, s.d_items)

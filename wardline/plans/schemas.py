@@ -37,6 +37,10 @@ OUTPUT_DDL: dict[str, str] = {
                            "resp_rate_obs DOUBLE, plateau_pressure_obs DOUBLE, "
                            "peak_inspiratory_pressure_obs DOUBLE, peep_obs DOUBLE, "
                            "minute_vent_obs DOUBLE, mean_airway_pressure_obs DOUBLE",
+    "crrt_therapy": "hospitalization_id STRING, recorded_dttm TIMESTAMP, crrt_mode_name STRING, "
+                    "blood_flow_rate DOUBLE, pre_filter_replacement_fluid_rate DOUBLE, "
+                    "post_filter_replacement_fluid_rate DOUBLE, dialysate_flow_rate DOUBLE, "
+                    "ultrafiltration_out DOUBLE",
     "medication_admin_continuous": "hospitalization_id STRING, med_order_id STRING, admin_dttm TIMESTAMP, "
                                    "med_name STRING, med_category STRING, med_group STRING, "
                                    "med_route_name STRING, med_route_category STRING, "
