@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.dedup import (dedup_drop_null_values, dedup_within_tolerance, find_duplicates,
                                       keep_one_per_key, prefer_informative, rank_by_list)
-from wardline.operators.joins import guard_unique, interval_join, intervals_with_match
+from wardline.operators.joins import guard_unique, interval_join, intervals_with_match, overlap_join, with_unmatched
 from wardline.operators.temporal import day_bucket, previous_in_order, sticky_flag
 from wardline.operators.validate import Rule, failure_cases, validation_report
 
@@ -207,9 +207,25 @@ def test_profiles(spark):
     assert h == [("", 0, 2), ("g", 0, 1), ("g", 1, 1)]
 
 
-def test_drop_repeats_where(spark):
-    from wardline.operators.dedup import drop_repeats_where
-    df = spark.createDataFrame([(1, 7, "a"), (1, 7, "b"), (2, 7, "c"), (3, 8, "d"), (3, 8, "e")],
-                               "k int, stay int, v string")
-    got = sorted(tuple(r) for r in drop_repeats_where(df, ["k"], F.col("stay") == 7).collect())
-    assert got == [(2, 7, "c"), (3, 8, "d"), (3, 8, "e")]
+def test_overlapping_intervals_and_those_without_a_partner(spark):
+    """Intervals on both sides may cover many days; every pair appears once, every lonely row once."""
+    rng = random.Random(9)
+    start = datetime(2036, 1, 1)
+
+    def spans(n):
+        out = []
+        for i in range(n):
+            s = start + timedelta(hours=rng.randrange(0, 1500) / 2)
+            out.append((rng.randrange(4), i, s, s + timedelta(hours=rng.choice([-1, 0, 0.5, 20, 100, 400]))))
+        return out
+
+    a, b = spans(60), spans(50)
+    left = spark.createDataFrame(a, "k int, i int, s timestamp_ntz, e timestamp_ntz")
+    right = spark.createDataFrame(b, "k int, j int, s2 timestamp_ntz, e2 timestamp_ntz")
+    for seconds in (0, 7200):
+        pairs = overlap_join(left, right, "k", ("s", "e"), ("s2", "e2"), seconds)
+        buffer = timedelta(seconds=seconds)
+        want = sorted((x[1], y[1]) for x in a for y in b if x[0] == y[0] and x[2] - buffer <= y[3] and y[2] <= x[3] + buffer)
+        assert sorted((r["i"], r["j"]) for r in pairs.collect()) == want
+        lonely = [(r["i"], r["j"]) for r in with_unmatched(pairs, left, ["i"]).where("j is null").collect()]
+        assert sorted(lonely) == sorted((x[1], None) for x in a if x[1] not in {i for i, _ in want})

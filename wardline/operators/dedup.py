@@ -99,13 +99,3 @@ def prefer_informative(df: DataFrame, entity: Sequence[str], value: str, placeho
     return (pairs.join(informative, list(entity), "inner")
             .where(~is_placeholder | (F.col("_has_informative") == 0))
             .select(*entity, value))
-
-
-def drop_repeats_where(df: DataFrame, keys: Sequence[str], predicate: Column) -> DataFrame:
-    """Drop the rows of repeated keys that match ``predicate`` (for example the
-    stays whose conflicts cannot be reconciled); rows alone on their key and
-    rows not matching are kept."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return (df.withColumn("_n", n)
-            .where((F.col("_n") == 1) | ~F.coalesce(predicate, F.lit(False)))
-            .drop("_n"))

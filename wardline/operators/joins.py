@@ -88,3 +88,31 @@ def intervals_with_match(intervals: DataFrame, points: DataFrame, key: str, poin
     cond = ((ib[key] == pts["_pkey"]) & (ib["_bkt"] == pts["_pbkt"])
             & interval_match_condition(pts["_pt"], ib[start], ib[end], buffer_seconds))
     return ib.join(pts, cond, "left_semi").select(id_col).distinct()
+
+
+def overlap_join(left: DataFrame, right: DataFrame, key: str, left_span: tuple[str, str], right_span: tuple[str, str],
+                 buffer_seconds: int = 0) -> DataFrame:
+    """Pairs of intervals of the same ``key`` that overlap or lie at most ``buffer_seconds`` apart, each once.
+
+    Both sides are copied into the days they cover and joined on (key, day);
+    of the days a pair shares, only the first counts. Other column names of
+    the two sides must not collide.
+    """
+    (ls, le), (rs, re) = left_span, right_span
+    lb = interval_buckets(left.where(F.col(key).isNotNull()), ls, le, buffer_seconds)
+    rb = interval_buckets(right, rs, re, 0).withColumnRenamed("_bkt", "_rbkt").withColumnRenamed(key, "_rkey")
+    first_shared = F.greatest(day_bucket(shift_seconds(ls, -buffer_seconds)), day_bucket(rs))
+    near = (shift_seconds(ls, -buffer_seconds) <= F.col(re)) & (F.col(rs) <= shift_seconds(le, buffer_seconds))
+    pairs = lb.join(rb, (F.col(key) == F.col("_rkey")) & (F.col("_bkt") == F.col("_rbkt")) & (F.col("_bkt") == first_shared) & near)
+    return pairs.drop("_bkt", "_rbkt", "_rkey")
+
+
+def with_unmatched(pairs: DataFrame, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """``pairs`` of an interval join and each row of ``rows`` that is in no pair, once, with nulls for the other side.
+
+    Makes an inner interval join an outer one: however many days a row was
+    copied to, it is missing as a whole or not at all. ``ids`` name a row.
+    """
+    found = pairs.select(*[F.col(c).alias(f"_found_{c}") for c in ids]).distinct()
+    alone = rows.join(found, [F.col(c).eqNullSafe(F.col(f"_found_{c}")) for c in ids], "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True)

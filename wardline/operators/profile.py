@@ -1,6 +1,6 @@
 """Generic profiling operators: frequencies, summaries, missing values and
-histograms. All are aggregations that combine map-side; per-group ranges
-used by the histogram are joined back by broadcast only under a row ceiling.
+histograms. All are aggregations that combine map-side; how the histogram's
+per-group ranges are joined back is left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from wardline.functions.clinical import exact_mean
 from wardline.functions.text import frequency_string
 
-HISTOGRAM_MAX_GROUPS = 100_000
-
-
 def value_counts(df: DataFrame, columns: Sequence[str], dropna: bool = True) -> DataFrame:
     """Frequency of each combination of ``columns``, most frequent first."""
     rows = df
@@ -64,10 +61,7 @@ def histogram(df: DataFrame, group: Sequence[str], value: str, bins: int = 20) -
         raise ValueError("histogram needs at least one group column")
     rows = df.where(F.col(value).isNotNull())
     ranges = rows.groupBy(*group).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-    n_groups = ranges.limit(HISTOGRAM_MAX_GROUPS + 1).count()
     r = ranges.select(*[F.col(g).alias(f"_r_{g}") for g in group], "lo", "hi")
-    if n_groups <= HISTOGRAM_MAX_GROUPS:
-        r = F.broadcast(r)
     cond = [rows[g].eqNullSafe(r[f"_r_{g}"]) for g in group]
     j = rows.join(r, cond, "inner")
     width = F.col("hi") - F.col("lo")

@@ -273,7 +273,8 @@ def build_patient_assessments(chartevents: DataFrame, icustays: DataFrame, codes
     categories = ([c[0] for c in GCS_COMPONENTS] + ["rass"] + list(BRADEN_SCALES) + list(CAM_FEATURES)
                   + [SBT_PASS_FAIL, SBT_REASON])
     ids = codes.item_ids("assessment", F.col("category").isin(*categories))
-    rows = shared(chartevents.where(F.col("itemid").isin(ids)))
+    rows = shared(chartevents.where(F.col("itemid").isin(ids))
+                  .select("hadm_id", "stay_id", "itemid", "charttime", "value", "valuenum"))
     parts = [gcs_scores(rows, icustays, codes), rass_scores(rows, codes), braden_scores(rows, codes),
              cam_icu_scores(rows, codes), sbt_results(rows, codes)]
     allrows = parts[0]

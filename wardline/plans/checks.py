@@ -35,9 +35,7 @@ SBT_OUTCOMES = ("Pass", "Fail")
 
 
 def lab_vocabulary(codes: CodeMap) -> list[str]:
-    """Allowed lab categories (the vocabulary sheet; bounded, collected)."""
-    if not codes.small:
-        raise ValueError("code_map exceeds its size ceiling")
+    """Allowed lab categories, the keys of the vocabulary sheet."""
     return codes.source_codes("lab_vocab")
 
 

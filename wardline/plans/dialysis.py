@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.time import local_to_utc
 from wardline.operators.joins import interval_join
+from wardline.operators.reshape import pivot_strict
 from wardline.plans.profiling import crrt_events
 from wardline.plans.schemas import conform_output, id_text
 from wardline.session import own_shared, scratch_path, shared
@@ -82,13 +83,12 @@ def crrt_readings(chartevents: DataFrame, codes: CodeMap) -> DataFrame:
 def crrt_therapy(readings: DataFrame) -> DataFrame:
     """Standard wide table of continuous dialysis from :func:`crrt_readings`: one row per hospitalization
     and time; cells with different values are null, and a time with nothing else has no row."""
-    def cell(variable: str, column: str):
-        return F.max(F.when(F.col("crrt_variable") == variable, F.col(column))).alias(variable)
-
-    wide = readings.where(~F.col("irreconcilable")).groupBy("hadm_id", "charttime").agg(
-        cell(CRRT_MODE, "value"), *[cell(v, "valuenum") for v in CRRT_NUMBERS])
+    cells = (readings.where(~F.col("irreconcilable")).withColumn("_cell", F.struct("value", "valuenum"))
+             .dropDuplicates(["hadm_id", "charttime", "crrt_variable"]))
+    wide = pivot_strict(cells, ["hadm_id", "charttime"], "crrt_variable", "_cell", [CRRT_MODE, *CRRT_NUMBERS])
     return conform_output(wide.select(id_text("hadm_id").alias("hospitalization_id"), local_to_utc("charttime").alias("recorded_dttm"),
-                                      "*"), "crrt_therapy")
+                                      F.col(f"{CRRT_MODE}.value").alias(CRRT_MODE),
+                                      *[F.col(f"{v}.valuenum").alias(v) for v in CRRT_NUMBERS]), "crrt_therapy")
 
 
 def crrt_quarantine(readings: DataFrame) -> DataFrame:

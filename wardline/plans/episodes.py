@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.joins import overlap_join, with_unmatched
 from wardline.operators.temporal import day_bucket, previous_in_order, running, shift_seconds
 from wardline.plans.medications import MED_EXCLUDED_DECISIONS, medication_rows
 from wardline.plans.respiratory import respiratory_support_local
 from wardline.plans.schemas import id_text
+from wardline.session import shared
 from wardline.sources.catalog import Sources
+from wardline.sources.events import ItemDictionary
 from wardline.sources.mappings import CodeMap, not_in_or_null
 
 INVASIVE = "IMV"
+VENTILATION_LABEL = "Invasive Ventilation"
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
@@ -73,6 +77,11 @@ def ventilation_episodes(support: DataFrame) -> DataFrame:
     device neither interrupt nor extend it; any other device, also an unmapped
     one, ends it and is reported as what followed (null if unmapped or none).
     """
+    return _ventilation_episodes(support).withColumnRenamed("hadm_id", "hospitalization_id").withColumn(
+        "hospitalization_id", id_text("hospitalization_id"))
+
+
+def _ventilation_episodes(support: DataFrame) -> DataFrame:
     rows = support.where(F.col("device_name").isNotNull()).select("hadm_id", "time", "device_category")
     rows = rows.withColumn("_invasive", F.col("device_category").eqNullSafe(F.lit(INVASIVE)))
     day = day_bucket("time")
@@ -84,10 +93,32 @@ def ventilation_episodes(support: DataFrame) -> DataFrame:
     return rows.groupBy("hadm_id", "episode_number").agg(
         F.min(during).alias("start_time"), F.max(during).alias("end_time"), F.count(during).alias("n_rows"),
         F.min_by("device_category", after).alias("next_device_category")).select(
-        id_text("hadm_id").alias("hospitalization_id"), "episode_number", "start_time", "end_time",
+        "hadm_id", "episode_number", "start_time", "end_time",
         hours_between("start_time", "end_time").alias("hours"), "n_rows", "next_device_category")
 
 
+def reconcile_ventilation(procedureevents: DataFrame, support: DataFrame, d_items: DataFrame,
+                          buffer_seconds: int = 3600) -> DataFrame:
+    """Ventilation procedures against the episodes charted at the bedside, as intervals of one hospitalization.
+
+    ``side`` is ``both`` for a pair that overlaps or lies within the buffer,
+    ``left_only`` for a procedure and ``right_only`` for an episode that has no
+    partner. ``overlap_hours`` is what both have in common, without the buffer.
+    """
+    items = ItemDictionary(d_items).ids_where(F.col("label") == F.lit(VENTILATION_LABEL))
+    procedures = procedureevents.where(F.col("itemid").isin(items)).select("hadm_id", "orderid", "starttime", "endtime")
+    episodes = shared(_ventilation_episodes(support).select(
+        "hadm_id", "episode_number", F.col("start_time").alias("episode_start"), F.col("end_time").alias("episode_end")))
+    pairs = shared(overlap_join(procedures, episodes, "hadm_id", ("starttime", "endtime"), ("episode_start", "episode_end"),
+                                buffer_seconds))
+    common = F.greatest(F.lit(0.0), hours_between(F.greatest("starttime", "episode_start"), F.least("endtime", "episode_end")))
+    pairs = pairs.withColumn("side", F.lit("both")).withColumn("overlap_hours", common)
+    every = with_unmatched(pairs, procedures.withColumn("side", F.lit("left_only")), ["orderid"])
+    every = with_unmatched(every, episodes.withColumn("side", F.lit("right_only")), ["hadm_id", "episode_number"])
+    return every.select("hadm_id", "side", "orderid", "starttime", "endtime", "episode_number", "episode_start", "episode_end",
+                        "overlap_hours")
+
+
 # -- jobs -----------------------------------------------------------------------------------
 
 def medication_courses_job(spark: SparkSession, root: str, gap_seconds: int = 0) -> DataFrame:
@@ -98,3 +129,9 @@ def medication_courses_job(spark: SparkSession, root: str, gap_seconds: int = 0)
 def ventilation_episodes_job(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return ventilation_episodes(respiratory_support_local(s.chartevents, s.procedureevents, CodeMap(s.code_map)))
+
+
+def reconcile_ventilation_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    support = respiratory_support_local(s.chartevents, s.procedureevents, CodeMap(s.code_map))
+    return reconcile_ventilation(s.procedureevents, support, s.d_items)

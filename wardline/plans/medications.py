@@ -196,7 +196,4 @@ def build_medication_admin_continuous_job(spark: SparkSession, root: str) -> Dat
 
 def fuzzy_map_medication_names_job(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    codes = CodeMap(s.code_map)
-    if not codes.small:
-        raise ValueError("code_map exceeds its size ceiling")
-    return fuzzy_map_medication_names(s.d_items, codes)
+    return fuzzy_map_medication_names(s.d_items, CodeMap(s.code_map))

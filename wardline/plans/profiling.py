@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline.functions.clinical import exact_mean
 from wardline.functions.text import frequency_string, strip_space
 from wardline.operators.dedup import find_duplicates
+from wardline.operators.quantiles import exact_quantiles
 from wardline.sources.catalog import Sources
 from wardline.sources.events import ItemDictionary, fetch_routed_events
 from wardline.sources.mappings import CodeMap
@@ -47,10 +48,8 @@ def _items(dictionary: ItemDictionary, linksto: str, item_filter: Column | None)
 
 
 def _item_ids(dictionary: ItemDictionary, items: DataFrame) -> list[int]:
-    """Item ids of a dictionary subset (collected only under the proven size bound)."""
-    if not dictionary.small:
-        raise ValueError("item dictionary exceeds its size ceiling")
-    return sorted({int(r.itemid) for r in items.select("itemid").collect() if r.itemid is not None})
+    """Item ids of a dictionary subset, for filters that reach the scans; of a large dictionary only ids are collected."""
+    return sorted({int(r.itemid) for r in items.select("itemid").distinct().collect() if r.itemid is not None})
 
 
 def profile_chart_items(d_items: DataFrame, chartevents: DataFrame, item_filter: Column | None = None) -> DataFrame:
@@ -98,9 +97,10 @@ def profile_input_items(d_items: DataFrame, inputevents: DataFrame) -> DataFrame
     rows = inputevents.where(F.col("itemid").isin(ids))
     stats = rows.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.min("rate").alias("rate_min"), F.median("rate").alias("rate_median"), F.max("rate").alias("rate_max"),
-        F.min("amount").alias("amount_min"), F.median("amount").alias("amount_median"),
-        F.max("amount").alias("amount_max"))
+        F.min("rate").alias("rate_min"), F.max("rate").alias("rate_max"),
+        F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max"))
+    for column in ("rate", "amount"):
+        stats = stats.join(exact_quantiles(rows, "itemid", column, {f"{column}_median": 0.5}), "itemid", "left")
     long = (rows.select("itemid", *INPUT_TEXT_COLUMNS)
             .unpivot(["itemid"], list(INPUT_TEXT_COLUMNS), "_column", "_text"))
     counts = (long.where(F.col("_text").isNotNull() & (F.col("_text") != F.lit("")))
@@ -165,11 +165,8 @@ def mapping_sheet_counts(code_map: DataFrame, d_items: DataFrame, tables: dict[s
     in the table the dictionary routes them to; text rows count exact matches
     of their source text.
     """
-    codes = CodeMap(code_map)
     item_rows = code_map.where(F.col("sheet").isin(*ITEM_SHEETS) & F.col("itemid").isNotNull())
     text_rows = code_map.where(F.col("sheet").isin(*TEXT_SHEET_SOURCES) & F.col("source_code").isNotNull())
-    if not codes.small:
-        raise ValueError("code_map exceeds its size ceiling")
     ids = sorted({int(r.itemid) for r in item_rows.select("itemid").distinct().collect()})
     lab_ids = [i for i in ids if len(str(abs(i))) == 5]
     other_ids = [i for i in ids if len(str(abs(i))) != 5]
@@ -227,9 +224,9 @@ def unmapped_source_values(code_map: DataFrame, admissions: DataFrame, transfers
         allv = allv.unionByName(s)
     counts = (allv.where(F.col("source_value").isNotNull()).groupBy("sheet", "source_value")
               .agg(F.count(F.lit(1)).cast("long").alias("n_rows")))
-    known = F.broadcast(code_map.where(F.col("source_code").isNotNull())
-                        .select(F.col("sheet").alias("_k_sheet"), F.col("source_code").alias("_k_code"))
-                        .distinct())
+    known = codes.hinted(code_map.where(F.col("source_code").isNotNull())
+                         .select(F.col("sheet").alias("_k_sheet"), F.col("source_code").alias("_k_code"))
+                         .distinct())
     return counts.join(known, (counts["sheet"] == F.col("_k_sheet")) & (counts["source_value"] == F.col("_k_code")),
                        "left_anti")
 
@@ -266,7 +263,7 @@ def crrt_events(chartevents: DataFrame, codes: CodeMap) -> DataFrame:
     items = codes.latest_items("dialysis", cond).select(
         F.col("itemid").alias("_item"), F.col("category").alias("crrt_variable"))
     rows = chartevents.where(F.col("itemid").isin(ids))
-    j = rows.join(F.broadcast(items), rows["itemid"] == F.col("_item"), "inner")
+    j = rows.join(codes.hinted(items), rows["itemid"] == F.col("_item"), "inner")
     return j.select("hadm_id", "stay_id", "charttime", "itemid", "crrt_variable", "value", "valuenum")
 
 

@@ -64,14 +64,15 @@ def table_path(root: str, name: str) -> str:
 def conform_to_schema(df: DataFrame, schema: StructType, nan_to_null: bool = True) -> DataFrame:
     """Select ``schema``'s columns in order with their declared types.
 
-    Missing columns become typed nulls. Floating-point NaN is read as NULL, so
+    Missing columns become typed nulls, and so does text that does not read as
+    its column's type. Floating-point NaN is read as NULL, so
     that missing measurements behave as missing everywhere downstream.
     """
     present = set(df.columns)
     cols = []
     for field in schema.fields:
         if field.name in present:
-            c = F.col(field.name).cast(field.dataType)
+            c = F.col(field.name).try_cast(field.dataType)
             if nan_to_null and isinstance(field.dataType, DoubleType):
                 c = F.nanvl(c, F.lit(None).cast("double"))
         else:

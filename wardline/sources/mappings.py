@@ -100,6 +100,10 @@ class CodeMap:
                 best[k] = r
         return local_frame(self.df.sparkSession, list(best.values()), self.df.schema)
 
+    def hinted(self, df: DataFrame) -> DataFrame:
+        """``df``, made from the sheets, marked for broadcast when their size bound holds."""
+        return F.broadcast(df) if self.small else df
+
     # -- sheets -------------------------------------------------------------------
     def sheet(self, name: str) -> DataFrame:
         return self._source().where(F.col("sheet") == F.lit(name))
@@ -156,7 +160,5 @@ class CodeMap:
             F.col(key).alias(f"{tag}_key"),
             *[F.col(src).alias(out) for out, src in values.items()],
         )
-        if self.small:
-            table = F.broadcast(table)
-        joined = df.join(table, on_col == F.col(f"{tag}_key"), "left")
+        joined = df.join(self.hinted(table), on_col == F.col(f"{tag}_key"), "left")
         return joined.drop(f"{tag}_key")
