@@ -91,3 +91,17 @@ def test_mapping_sheet_from_spreadsheet_export(spark, scratch):
     from wardline.sources.mappings import CodeMap
     latest = CodeMap(df).latest_items("labs").where("itemid = 111").first()
     assert latest["category"] == "glucose_serum"
+
+
+def test_many_sheets_load_into_one_table(spark, scratch):
+    """Sheets of two layouts; rows keep their order, cells their quotes, commas and line breaks (all made up)."""
+    from wardline.sources.catalog import read_mapping_sheets
+    with open(os.path.join(scratch, "labs.csv"), "w") as f:
+        f.write('item,name\n7,"a ""b"", c\nd "\n7, later\n')
+    with open(os.path.join(scratch, "race.csv"), "w") as f:
+        f.write("sheet_row,source_code,itemid,category,subcategory,label,decision\n9,WHITE,,White,,,\n3,white \\,,White,,,\n")
+    got = read_mapping_sheets(spark, scratch, {"labs": {"itemid": "item", "label": "name"}})
+    assert got.dtypes == [(f.name, f.dataType.simpleString()) for f in source_schema("code_map").fields]
+    rows = sorted((r["sheet"], r["sheet_row"], r["source_code"], r["itemid"], r["label"]) for r in got.collect())
+    assert rows == [("labs", 2, None, 7, 'a "b", c\nd '), ("labs", 3, None, 7, " later"), ("race", 3, "white \\", None, None),
+                    ("race", 9, "WHITE", None, None)]

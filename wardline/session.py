@@ -71,6 +71,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, in order; hidden ones left out."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
 _SHARED: ContextVar[list[DataFrame]] = ContextVar("shared frames", default=[])
 
 

@@ -9,10 +9,15 @@ friends still reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from wardline.session import folder_entries
+
 SOURCE_DDL: dict[str, str] = {
     "patients": "subject_id BIGINT, gender STRING, anchor_age INT, anchor_year INT, "
                 "anchor_year_group STRING",
@@ -115,21 +120,35 @@ def read_mapping_sheet(spark: SparkSession, path: str, sheet: str, columns: dict
     ``columns`` maps code-map columns (``source_code``, ``itemid``,
     ``category``, ``subcategory``, ``label``, ``decision``) to the sheet's
     header names. Cells may span lines; footer rows with only a label stay
-    (they have no key and match nothing). ``sheet_row`` numbers rows in file
-    order from ``first_row`` (the row after the header); a multi-line CSV file
-    is read by one task, so the increasing id follows the file.
+    (they have no key and match nothing). ``sheet_row`` comes from ``columns`` or
+    numbers rows in file order from ``first_row`` (the row after the header); a
+    multi-line CSV file is read by one task, so the increasing id follows the file.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
            .csv(path))
     mapped = raw.select(*[F.col(f"`{src}`").alias(dst) for dst, src in columns.items()],
                         F.monotonically_increasing_id().alias("_pos"))
     order = F.row_number().over(Window.orderBy("_pos"))
-    out = mapped.withColumn("sheet", F.lit(sheet)).withColumn("sheet_row", (order + first_row - 1).cast("int"))
+    out = mapped.withColumn("sheet", F.lit(sheet))
+    if "sheet_row" not in columns:
+        out = out.withColumn("sheet_row", (order + first_row - 1).cast("int"))
     if "itemid" in columns:
         out = out.withColumn("itemid", F.col("itemid").try_cast("bigint"))
     return conform_to_schema(out, source_schema("code_map"))
 
 
+def read_mapping_sheets(spark: SparkSession, folder: str, layouts: Mapping[str, dict[str, str]] | None = None) -> DataFrame:
+    """Load every ``<sheet>.csv`` or ``<sheet>.csv.gz`` of a folder into one code-map table.
+
+    ``layouts`` gives the columns of a sheet (see :func:`read_mapping_sheet`) where
+    its header differs from the code map's own column names.
+    """
+    same = {f.name: f.name for f in source_schema("code_map").fields if f.name != "sheet"}
+    sheets = [read_mapping_sheet(spark, f"{folder}/{name}", name.split(".csv")[0], (layouts or {}).get(name.split(".csv")[0], same))
+              for name in folder_entries(spark, folder)]
+    return reduce(DataFrame.unionByName, sheets)
+
+
 class Sources:
     """Lazy access to the source tables of one folder: ``Sources(spark, root).chartevents``."""
 
