@@ -26,9 +26,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage: later jobs, and tasks repeated after an executor is
-    lost, read the files instead of computing the rows again.
+    lost, read the files instead of computing the rows again. The files are
+    deleted when the session's process ends.
     """
     path = scratch_path(df.sparkSession, name)
+    folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
