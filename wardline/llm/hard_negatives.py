@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.corpus import written
 from wardline.llm.threshold_join import best_in_windows
 
 BLOCK_ROWS = 8_192
@@ -106,6 +107,7 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = POS
     below = F.struct(F.col("other_id").alias("window"), F.col("score").alias("window_score"),
                      F.expr(f"({least_percent} * score + 99) div 100").alias("low"), F.expr(f"{most_percent} * score div 100").alias("high"))
     windows = nearest.where(F.col("score") >= 0).groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(below).alias("windows"))
-    return _best_of_blocks(rows, anchors.join(windows, "id"), False, negatives).select(
+    # Written, since the anchors are first counted and then dealt into blocks.
+    return _best_of_blocks(rows, written(anchors.join(windows, "id"), "windows"), False, negatives).select(
         "anchor_id", F.col("window").alias("positive_id"), F.col("rank").cast("int").alias("rank"), F.col("other_id").alias("negative_id"),
         F.col("window_score").alias("positive_score"), F.col("score").alias("negative_score"))
