@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.session import scratch_path
@@ -75,22 +75,28 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, count: int, max_chars: int) -> tuple[pa.Table, dict]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, count: int, max_bytes: int) -> tuple[pa.Table, dict]:
     """Texts with their labels for fitting a model on the driver, and how many rows each label has.
 
-    ``labels`` holds ``doc_id`` and ``label``; rows with a null are left out. About
-    ``count`` ids of each label are taken (all if there are fewer), by a hash of
-    the id, so the same tables give the same sample. Only those ids are sent to
-    the scan of ``docs``, and texts over ``max_chars`` are not used.
+    ``labels`` holds ``doc_id`` and ``label``; rows with a null are left out, and so are
+    empty texts. About ``count`` ids of each label are taken (all if there are
+    fewer), by a hash of the id, so the same tables give the same sample. Of
+    these, each label keeps whole texts up to its share of ``max_bytes``: texts
+    of any length are learned from, and the first is kept even if it is longer.
     """
     labels = labels.select("doc_id", "label").dropna()
     sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     if not sizes:
         return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())}), sizes
     share = F.element_at(F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, count / n))), F.col("label"))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * count * len(sizes))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_chars)
-    return texts.select("text", "label").toArrow(), sizes
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = labels.where(place < share * (1 << 30)).limit(2 * count * len(sizes))
+    texts = written(docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen), "doc_id")
+                    .select("text", "label", place.alias("place"), F.monotonically_increasing_id().alias("row")), "sample")
+    order = Window.partitionBy("label").orderBy("place", "row")
+    kept = texts.select("row", F.row_number().over(order).alias("rank"), F.sum(F.octet_length("text")).over(order).alias("bytes")).where(
+        (F.col("bytes") <= max_bytes // len(sizes)) | (F.col("rank") == 1)).select("row")
+    return texts.join(F.broadcast(kept), "row").orderBy("label", "place", "row").select("text", "label").toArrow(), sizes
 
 
 def with_label(sample: pa.Table, label) -> pa.ChunkedArray:

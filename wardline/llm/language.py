@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from wardline.llm.corpus import in_fold, labelled_sample, read_table, with_label
 from wardline.llm.textbatch import WindowHash, byte_codes, folded, runs, slices, text_bytes
 
-# Texts of each language that the model is fitted on, and the longest of them.
-SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 20_000
+# Texts of each language that the model is fitted on, and the bytes of all languages together.
+SAMPLE_TEXTS, SAMPLE_BYTES = 2000, 32 << 20
 UNKNOWN = "und"
 GRAM_BYTES, GRAMS = 4, 1 << 16
 # Log-odds it costs to change the language between two words.
@@ -98,8 +98,8 @@ class LanguageModel:
     def label(self, data: np.ndarray, bounds: np.ndarray, switch: float) -> tuple[np.ndarray, ...]:
         """Words (start, end), first word per text, and the language number of every word."""
         starts, ends, kinds, first, letters = words(data, bounds)
-        if not len(starts):
-            return starts, ends, first, starts
+        if not len(starts) or not self.languages:
+            return starts[:0], ends[:0], np.zeros(len(bounds), np.int64), starts[:0]
         score = np.add.reduceat(self.odds[_grams(letters)], starts, axis=0)
         fits = (kinds[:, None] & self.scripts) > 0
         score[~fits & fits.any(1)[:, None]] -= 50
@@ -138,7 +138,7 @@ def viterbi(score: np.ndarray, first: np.ndarray, switch: float) -> np.ndarray:
 
 def fit_languages(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Count letter grams and scripts in about ``sample_texts`` texts of each label (``doc_id``, ``label``)."""
-    sample, sizes = labelled_sample(docs, labels, sample_texts, SAMPLE_CHARS)
+    sample, sizes = labelled_sample(docs, labels, sample_texts, SAMPLE_BYTES)
     languages = sorted(sizes)
     counts, scripts = np.ones((GRAMS + 1, len(languages))), np.zeros(len(languages), np.uint16)
     for i, language in enumerate(languages):
@@ -158,7 +158,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITC
 
     Spans are runs of words of one language: ``language``, ``start`` and ``end`` in bytes.
     The main language has the most letters, and the score is its share of them.
-    A text that is null or has no letters is ``und`` with score 0.
+    A text that is null or has no letters is ``und`` with score 0, and so is every
+    text if the model was fitted without any labels.
     """
     kind = pa.struct([("language", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 

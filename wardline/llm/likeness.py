@@ -22,7 +22,8 @@ from wardline.llm.textbatch import WindowHash, byte_codes, mixed, slices, text_b
 
 SAMPLES, SHINGLE_WORDS = 128, 3
 
-# Per term and sample, a hash picks one of these draws: two gamma variables (shape 2) and a uniform one.
+# Two hashes per term and sample pick the draws of consistent weighted sampling: a gamma variable (shape 2)
+# with a uniform one, and another gamma variable.
 _DRAWS = 1 << 16
 _random = np.random.RandomState(11)
 _RATIO, _COST, _SHIFT = _random.gamma(2, 1, _DRAWS), np.log(_random.gamma(2, 1, _DRAWS)), _random.uniform(0, 1, _DRAWS)
@@ -30,20 +31,18 @@ _FACTORS = _random.randint(1, 1 << 62, SAMPLES).astype(np.uint64) * np.uint64(2)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def _sortable(values: np.ndarray) -> np.ndarray:
-    """Floats as integers of the same order, in the upper half of 64 bits."""
-    bits = values.astype(np.float32).view(np.int32).astype(np.int64)
-    bits = np.where(bits < 0, ~bits, bits | (1 << 31)) & 0xFFFFFFFF
-    return bits.astype(np.uint64) << np.uint64(32)
+def _fixed(values: np.ndarray) -> np.ndarray:
+    """Numbers from -64 to 64 in steps of 2^-25, in the upper half of 64 bits."""
+    return np.rint(values * (1 << 25)).astype(np.int64).astype(np.uint64) << np.uint64(32)
 
 
-def _ranking(draw: np.ndarray, log_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value whose minimum picks a term, and the step of its weight that was drawn."""
-    step = np.floor(log_weight / _RATIO[draw] + _SHIFT[draw])
-    return _COST[draw] - _RATIO[draw] * (step - _SHIFT[draw] + 1), step
+def _deduction(draw: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """What a term's weight, rounded down to a drawn ``step``, takes off its cost."""
+    return _fixed(_RATIO[draw] * (step - _SHIFT[draw] + 1))
 
 
-_SINGLE = _sortable(_ranking(np.arange(_DRAWS), np.zeros(_DRAWS))[0])  # for terms that occur once
+_COSTS = _fixed(_COST + 64)
+_SINGLE = _deduction(np.arange(_DRAWS), np.zeros(_DRAWS))  # for terms that occur once: the step is 0
 
 
 def signatures(data: np.ndarray, bounds: np.ndarray, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -74,15 +73,21 @@ def signatures(data: np.ndarray, bounds: np.ndarray, shingle_words: int = SHINGL
     heads = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
     repeated = np.flatnonzero(weight > 1)
     log_weight = np.log(weight[repeated])
-    hashed, draw, ranked = np.empty_like(term), np.empty_like(term), np.empty_like(term)
+    hashed, draw, ranked, taken = (np.empty_like(term) for _ in range(4))
     for i, factor in enumerate(_FACTORS):
         np.multiply(term, factor, out=hashed)
         np.right_shift(hashed, np.uint64(48), out=draw)
-        np.take(_SINGLE, draw.view(np.int64), out=ranked, mode="clip")
+        np.take(_COSTS, draw.view(np.int64), out=ranked, mode="clip")
+        np.right_shift(hashed, np.uint64(32), out=draw)
+        np.bitwise_and(draw, np.uint64(_DRAWS - 1), out=draw)
+        np.take(_SINGLE, draw.view(np.int64), out=taken, mode="clip")
         if len(repeated):
-            value, step = _ranking(draw[repeated].view(np.int64), log_weight)
-            hashed[repeated] = mixed(hashed[repeated] + step.astype(np.int64).astype(np.uint64))
-            ranked[repeated] = _sortable(value)
+            own = draw[repeated].view(np.int64)
+            step = np.floor(log_weight / _RATIO[own] + _SHIFT[own])
+            taken[repeated] = _deduction(own, step)
+            # Another step is another sample; step 0 is the one that a single occurrence draws.
+            hashed[repeated] = np.where(step == 0, hashed[repeated], mixed(hashed[repeated] + step.astype(np.int64).astype(np.uint64)))
+        np.subtract(ranked, taken, out=ranked)
         np.right_shift(hashed, np.uint64(8), out=hashed)
         np.bitwise_and(hashed, _LOW, out=hashed)
         np.bitwise_or(ranked, hashed, out=ranked)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wardline.llm.corpus import in_fold, labelled_sample, read_table, with_label
 
-# Labelled texts of each kind that the model is fitted on, and the longest of them.
-SAMPLE_TEXTS, SAMPLE_CHARS = 3000, 20_000
+# Labelled texts of each kind that the model is fitted on, and the bytes of all of them.
+SAMPLE_TEXTS, SAMPLE_BYTES = 3000, 24 << 20
 DICTIONARY_BYTES = 112 << 10
 # Texts are compressed in parts, so the dictionary counts as much at the end of a long text as at its start.
 PART_BYTES = 2048
@@ -67,9 +67,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
 
     Reads about ``sample_texts`` texts of each label. Dictionaries come from one
     half and the curve from the other, weighted so that the labels' shares in
-    all of ``labels`` hold. Without both labels every text scores their share.
+    all of ``labels`` hold. With fewer than two texts of a label every text scores
+    the share of good labels (0.5 without any).
     """
-    sample, shares = labelled_sample(docs, labels.where("label IN (0, 1)"), sample_texts, SAMPLE_CHARS)
+    sample, shares = labelled_sample(docs, labels.where("label IN (0, 1)"), sample_texts, SAMPLE_BYTES)
     texts = {label: [t.encode() for t in with_label(sample, label).to_pylist()] for label in (1, 0)}
     prior = (shares.get(1, 0) + 1) / (sum(shares.values()) + 2)
     if min(map(len, texts.values())) < 2:

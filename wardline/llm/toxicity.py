@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wardline.llm.corpus import in_fold, labelled_sample, read_table, with_label
 from wardline.llm.textbatch import WindowHash, byte_codes, folded, runs, slices, text_bytes
 
-# Labelled texts of each kind that the model is fitted on, and the longest of them.
-SAMPLE_TEXTS, SAMPLE_CHARS = 4000, 20_000
+# Labelled texts of each kind that the model is fitted on, and the bytes of all of them.
+SAMPLE_TEXTS, SAMPLE_BYTES = 4000, 24 << 20
 WEIGHTS = 1 << 18
 PREFIXES = (4, 5)
 # Fitting: passes over the sample, step size, and the pull of every weight towards zero.
@@ -73,7 +73,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
     has none. The gradient of the noisy-or therefore goes to the sentences that
     already look toxic. Reads about ``sample_texts`` texts of each label.
     """
-    sample, _ = labelled_sample(docs, labels.where("label IN (0, 1)"), sample_texts, SAMPLE_CHARS)
+    sample, _ = labelled_sample(docs, labels.where("label IN (0, 1)"), sample_texts, SAMPLE_BYTES)
     texts = [with_label(sample, label) for label in (1, 0)]
     toxic = np.repeat([1.0, 0.0], [len(t) for t in texts])
     weights = np.zeros(WEIGHTS)
