@@ -34,8 +34,13 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the main language of each text; texts without any language go."""
+    """Set ``lang`` to the main language of each text; texts without any language go.
+
+    If no document names its language there is nothing to learn from, and all stay as they are.
+    """
     model = fit_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    if not model.languages:
+        return docs
     found = (label_languages(_texts(docs), model).where(F.col("language") != UNKNOWN)
              .select(F.col("doc_id").alias("key"), "language").dropDuplicates(["key"]))
     return _rows(docs).join(found, "key").select(F.col("row").withField("lang", F.col("language")).alias("row")).select("row.*")
