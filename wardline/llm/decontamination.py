@@ -23,7 +23,8 @@ from wardline.llm.textbatch import folded, runs, slices, text_bytes
 SIMILARITY = 0.8
 # Items searched for in one pass over the documents.
 ITEMS_AT_ONCE = 20_000
-LEAST_WORDS = 4
+# Shorter items say too little. In UTF-8 bytes, which weigh a character of a script without spaces like a short word.
+LEAST_BYTES = 12
 # Pieces looked at after an unchanged one: at least and at most.
 LEAST_AFTER, MOST_AFTER = 2, 6
 # Places compared at once: keeps the work arrays small.
@@ -218,7 +219,7 @@ class ItemIndex:
     """Pieces of up to some thousand benchmark items."""
 
     def __init__(self, texts: list[str], similarity: float):
-        text, self.bounds, words = plain_texts(*text_bytes(pa.array(texts, pa.string())))
+        text, self.bounds, _ = plain_texts(*text_bytes(pa.array(texts, pa.string())))
         self.texts = [text[a:b - 1] for a, b in zip(self.bounds.tolist(), self.bounds[1:].tolist())]
         self.edits = np.array([allowed_edits(len(t), similarity) if t else 0 for t in self.texts], np.int64)
         longest = max(map(len, self.texts), default=0)
@@ -232,8 +233,8 @@ class ItemIndex:
 
         groups: dict[int, list[np.ndarray]] = {}
         behind = np.zeros(len(characters), np.int8)
-        for start, item, edits, count in zip(self.bounds.tolist(), self.texts, self.edits.tolist(), words.tolist()):
-            if count >= LEAST_WORDS:
+        for start, item, edits in zip(self.bounds.tolist(), self.texts, self.edits.tolist()):
+            if len(item.encode()) >= LEAST_BYTES:
                 size = max(1, len(item) // (edits + 1 + LEAST_AFTER))
                 pieces = len(item) // size
                 # Each piece more than `edits` is one more good place to start, so the commonest can be left out.
@@ -295,8 +296,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     Texts are compared as small-letter words joined by a space. Similarity is one
     minus the edits per character between the item and the best part of the
     document; all pairs of at least ``similarity`` are found. Items are searched in blocks
-    of bounded size, each against all documents; the work grows with the items. Items with fewer than four words
-    say too little and are not searched; nulls are empty. Rows that repeat a
+    of bounded size, each against all documents; the work grows with the items. Items of fewer than
+    ``LEAST_BYTES`` bytes say too little and are not searched; nulls are empty. Rows that repeat a
     document or an item give a row each.
     """
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, similarity double"
