@@ -3,10 +3,14 @@
 import random
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from wardline.llm import repeats
 from wardline.llm.exact_substrings import remove_repeated_substrings
 from wardline.llm.repeated_passages import remove_repeated_passages
+from wardline.llm.suffix_order import suffix_order
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +71,25 @@ def test_odd_rows(spark):
     assert sizes[1][1:] == sizes[2][1:] == (301, 0) and sizes[3] == (2, 0, 0)  # repeats of the row without an id
     assert sizes[0][2] < 301  # its own repetition
     assert remove_repeated_substrings(docs.limit(0)).count() == remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_suffix_order_is_the_order_of_the_strings():
+    rnd = random.Random(8)
+    parts = [bytes(rnd.choices(b"ab", k=60)) for _ in range(4)]
+    text = b"".join(rnd.choices(parts, k=80)) + bytes(50)
+    starts = np.array(rnd.sample(range(len(text) - 50), 2000))
+    order, opens = suffix_order(text, starts, 50)
+    strings = [text[s:s + 50] for s in starts[order]]
+    assert strings == sorted(strings)
+    assert opens.tolist() == [i == 0 or strings[i] != strings[i - 1] for i in range(len(strings))]
+
+
+def test_tables_end_where_a_route_ends(monkeypatch):
+    monkeypatch.setattr(repeats, "HELD_BYTES", 400)
+    rnd = random.Random(9)
+    routes = sorted([rnd.randrange(-40, 40) for _ in range(1000)] + [7] * 500)
+    batches = [pa.RecordBatch.from_pydict({"route": routes[i:i + 30]}) for i in range(0, 1500, 30)]
+    tables = [t["route"].to_pylist() for t in repeats._whole_routes(iter(batches))]
+    assert sum(tables, []) == routes and len(tables) > 10
+    assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:]) if a and b)
+    assert list(repeats._whole_routes(iter([]))) == []

@@ -14,7 +14,6 @@ from wardline.session import scratch_path
 
 # Stands for a null document id inside the operators: sorts before every real id.
 NULL_ID = -(1 << 63)
-_VERSIONS = (1 << 20) - 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,8 +41,8 @@ def document_key(doc_id: str = "doc_id") -> Column:
 
 
 def text_version(text: str = "text") -> Column:
-    """20 bits of the text's hash: tells rows apart that repeat an id with another text."""
-    return F.xxhash64(F.coalesce(F.col(text), F.lit(""))).bitwiseAND(F.lit(_VERSIONS))
+    """The text's hash: tells rows apart that repeat an id with another text."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
 def squeezed(docs: DataFrame, *columns: str) -> DataFrame:

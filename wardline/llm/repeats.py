@@ -34,9 +34,10 @@ from wardline.llm.textbatch import WindowHash, byte_codes, mixed, slices, slidin
 
 # Anchors that are dealt by content from the start.
 CROWDED_MOST = 10_000
-# Text that one index covers.
+# Text that one index covers, and rows of a task that are held at once.
 INDEX_BYTES = 4 << 20
-_WIDTH, _START = 7, 36  # bits of a place: text version, start, windows less one
+HELD_BYTES = 32 << 20
+_WIDTH, _START, _VERSION = 7, 31, 25  # bits of a place: windows less one, start, text version
 _MARKS = "doc_key long, place long, units long, anchor long, spread boolean"
 _STRETCHES = "route long, stretch long, doc_key long, place long"
 
@@ -139,6 +140,25 @@ def _column(table, name: str) -> np.ndarray:
     return table.column(name).to_numpy() if isinstance(table, pa.Table) else table.column(name).to_numpy(False)
 
 
+def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``route``, in tables of about ``HELD_BYTES`` that each end with a route."""
+    held, size = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        size += batch.nbytes
+        if size > HELD_BYTES:
+            route = _column(batch, "route")
+            cut = int(np.searchsorted(route, route[-1]))
+            if cut or len(held) > 1 and held[-2].column("route")[-1].as_py() != route[-1]:
+                yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
+                held = [batch.slice(cut)]
+                size = held[0].nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _crowds(rule: WindowRule):
     """Anchors with several different stretches in one batch and their number; anchor 0 has the number of all stretches."""
     least = max(2, rule.spread_above // 64)
@@ -206,9 +226,9 @@ def _scan(rule: WindowRule, crowded: np.ndarray):
 
 def _compare(rule: WindowRule):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
+        return map(repeated, _whole_routes(batches))
+
+    def repeated(table: pa.Table) -> pa.RecordBatch:
         anchor, content, key, place = (_column(table, c) for c in ("route", "stretch", "doc_key", "place"))
         run = (content & 1) == 0
         k, v, s, n = [key[run]], [place[run] >> (_START + _WIDTH)], [_start(place[run])], [content[run] >> 1]
@@ -225,7 +245,7 @@ def _compare(rule: WindowRule):
         k, v, s, n = _runs(*(np.concatenate(x) for x in (k, v, s, n)))
         apart = (content & 2) > 0
         open_ = ~again & ((different > 1) | apart)
-        yield _batch({
+        return _batch({
             "doc_key": np.concatenate([k, key[open_]]),
             "place": np.concatenate([_place(v, s, np.ones_like(s)), place[open_]]),
             "units": np.concatenate([n, np.zeros(open_.sum(), np.int64)]),
@@ -276,9 +296,9 @@ def _collapsed(rule: WindowRule, rows: list[tuple[int, int, int, bytes]]) -> pa.
 def _match(rule: WindowRule):
     """Group equal windows of a task's stretches and mark those that are not the earliest."""
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
+        return map(repeated, _whole_routes(batches))
+
+    def repeated(table: pa.Table) -> pa.RecordBatch:
         route, key, place, sizes = (_column(table, c) for c in ("route", "doc_key", "place", "bytes"))
         known = sizes == 0
         order = np.argsort(route, kind="stable")
@@ -293,15 +313,15 @@ def _match(rule: WindowRule):
             row = np.repeat(np.arange(len(rows)), windows)
             unit = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             group = rule.classes(table.column("piece").take(pa.array(rows)).to_pylist(), row, unit, rule.length)
-            parts.append(_repeated(rule, group, key[rows][row], place[rows][row] + (unit << _WIDTH)))
+            parts.append(_not_first(rule, group, key[rows][row], place[rows][row] + (unit << _WIDTH)))
         again_key, again_place = (np.concatenate(x) for x in zip(*parts))
         k, p = np.concatenate([key[known], again_key]), np.concatenate([place[known], again_place])
         k, v, s, n = _runs(k, p >> (_START + _WIDTH), _start(p), np.full(len(k), rule.length))
-        yield _batch({"doc_key": k, "place": _place(v, s, np.ones_like(s)), "units": n})
+        return _batch({"doc_key": k, "place": _place(v, s, np.ones_like(s)), "units": n})
     return match
 
 
-def _repeated(rule: WindowRule, group: np.ndarray, key: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _not_first(rule: WindowRule, group: np.ndarray, key: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Document and place of the windows that are not the earliest of their class."""
     order = np.lexsort((_start(place), key, group))
     group, key, place = group[order], key[order], place[order]
@@ -317,16 +337,17 @@ def with_repeated_runs(docs: DataFrame, rule: WindowRule) -> DataFrame:
     id counts as the smallest id. Rows that repeat an id are told apart by their
     text; of such rows, equal ones share their runs.
     """
-    docs = docs.select("doc_id", document_key().alias("doc_key"), text_version().alias("version"), "text")
+    docs = docs.select("doc_id", document_key().alias("doc_key"),
+                       text_version().bitwiseAND(F.lit((1 << _VERSION) - 1)).alias("version"), "text")
     version = F.shiftright("place", _START + _WIDTH).alias("version")
     scanned = docs.select("doc_key", "version", "text").mapInArrow(_scan(rule, crowded_anchors(docs, rule)), _STRETCHES)
-    marks = written(scanned.repartition("route").mapInArrow(_compare(rule), _MARKS), "repeat-marks")
+    marks = written(scanned.repartition("route").sortWithinPartitions("route").mapInArrow(_compare(rule), _MARKS), "repeat-marks")
     unclear = (marks.where("units = 0").groupBy("doc_key", version)
                .agg(F.collect_list(F.struct("place", "anchor", "spread")).alias("marks")))
     carried = squeezed(docs, "doc_key", "version")
     matched = (carried.join(unclear, ["doc_key", "version"]).select("doc_key", "ztext", "marks")
                .mapInArrow(_send(rule), "route long, doc_key long, place long, piece binary, bytes long")
-               .repartition("route")
+               .repartition("route").sortWithinPartitions("route")
                .mapInArrow(_match(rule), "doc_key long, place long, units long"))
     start = F.shiftright("place", _WIDTH).bitwiseAND(F.lit((1 << _START) - 1)).alias("start")
     runs = (marks.where("units > 0").select("doc_key", "place", "units").unionByName(matched)

@@ -14,44 +14,47 @@ SHALLOW_DEPTH = 24
 
 
 class BlindTrie:
-    """Distinct strings of one length, in order. A node is [branching position, {byte: node}] or a string."""
+    """Strings of one length, in order. A node is [branching position, {byte: node}] or a leaf: (string, numbers that have it)."""
 
     def __init__(self):
         self._root = None
 
-    def add(self, string: bytes) -> None:
+    def add(self, string: bytes, number: int) -> None:
         if self._root is None:
-            self._root = string
+            self._root = string, [number]
             return
         node = self._root
         while type(node) is list:  # blind: bytes between branching positions are not looked at
             node = node[1].get(string[node[0]]) or next(iter(node[1].values()))
-        differs = int.from_bytes(node) ^ int.from_bytes(string)
-        if not differs:
+        held = node[0]
+        if held == string:
+            node[1].append(number)
             return
-        at, byte = len(string) - (differs.bit_length() + 7) // 8, None
+        differs = int.from_bytes(held) ^ int.from_bytes(string)
+        at, byte, leaf = len(string) - (differs.bit_length() + 7) // 8, None, (string, [number])
         parent, below = None, self._root
         while type(below) is list and below[0] < at:
             parent, byte = below, string[below[0]]
             below = parent[1][byte] if byte in parent[1] else None
-        branch = [at, {node[at]: below, string[at]: string}]
+        branch = [at, {held[at]: below, string[at]: leaf}]
         if below is None:
-            parent[1][byte] = string
+            parent[1][byte] = leaf
         elif type(below) is list and below[0] == at:
-            below[1][string[at]] = string
+            below[1][string[at]] = leaf
         elif parent is None:
             self._root = branch
         else:
             parent[1][byte] = branch
 
     def __iter__(self):
+        """The numbers of each different string, in the order of the strings."""
         stack = [self._root] if self._root is not None else []
         while stack:
             node = stack.pop()
             if type(node) is list:
                 stack.extend(node[1][b] for b in sorted(node[1], reverse=True))
             else:
-                yield node
+                yield node[1]
 
 
 def _characters(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -81,14 +84,10 @@ def suffix_order(text: bytes, starts: np.ndarray, length: int, shallow: int = SH
     bounds = np.append(np.flatnonzero(opens), len(starts))
     for i in np.flatnonzero(np.diff(bounds) > 1).tolist():
         first, last = int(bounds[i]), int(bounds[i + 1])
-        members: dict[bytes, list[int]] = {}
-        for m in order[first:last].tolist():
-            members.setdefault(text[starts[m] + shallow:starts[m] + length], []).append(m)
         trie = BlindTrie()
-        for string in members:
-            trie.add(string)
-        for string in trie:
-            same = members[string]
+        for m in order[first:last].tolist():
+            trie.add(text[starts[m] + shallow:starts[m] + length], m)
+        for same in trie:
             order[first:first + len(same)] = same
             opens[first] = True
             first += len(same)
