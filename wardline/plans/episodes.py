@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import overlap_join, with_unmatched
-from wardline.operators.temporal import day_bucket, previous_in_order, running, shift_seconds
+from wardline.operators.temporal import day_bucket, next_in_order, previous_in_order, running, shift_seconds
 from wardline.plans.medications import MED_EXCLUDED_DECISIONS, medication_rows
 from wardline.plans.respiratory import respiratory_support_local
 from wardline.plans.schemas import id_text
@@ -22,6 +22,11 @@ from wardline.sources.events import ItemDictionary
 from wardline.sources.mappings import CodeMap, not_in_or_null
 
 INVASIVE = "IMV"
+# What one unit of a vasopressor's rate counts as norepinephrine in mcg/kg/min.
+NOREPINEPHRINE_FACTORS = {
+    ("norepinephrine", "mcg/kg/min"): 1.0, ("epinephrine", "mcg/kg/min"): 1.0, ("phenylephrine", "mcg/kg/min"): 0.1,
+    ("dopamine", "mcg/kg/min"): 0.01, ("vasopressin", "units/min"): 2.5,
+}
 VENTILATION_LABEL = "Invasive Ventilation"
 
 
@@ -47,6 +52,13 @@ def merge_intervals(intervals: DataFrame, keys: list[str], start: str, end: str,
     return running(reached, keys, [*order, F.col("_opens").desc()], day, F.col("_opens"), "course_number").drop("_reached", "_opens")
 
 
+def named_infusions(inputevents: DataFrame, codes: CodeMap) -> DataFrame:
+    """Infusions of mapped medications with their ``med_category``; items without one are left out."""
+    names = codes.latest_items("meds", not_in_or_null(F.col("decision"), MED_EXCLUDED_DECISIONS)).select(
+        F.col("itemid").alias("_item"), F.col("category").alias("med_category")).where(F.col("med_category").isNotNull())
+    return medication_rows(inputevents, codes).join(names, F.col("itemid") == F.col("_item")).drop("_item")
+
+
 def medication_courses(inputevents: DataFrame, codes: CodeMap, gap_seconds: int = 0) -> DataFrame:
     """Continuous courses of each infused medication per hospitalization.
 
@@ -55,9 +67,7 @@ def medication_courses(inputevents: DataFrame, codes: CodeMap, gap_seconds: int
     medication category are left out; an infusion that ends before it starts
     ends at its start; repeated rows change nothing.
     """
-    names = codes.latest_items("meds", not_in_or_null(F.col("decision"), MED_EXCLUDED_DECISIONS)).select(
-        F.col("itemid").alias("_item"), F.col("category").alias("med_category")).where(F.col("med_category").isNotNull())
-    rows = medication_rows(inputevents, codes).join(names, F.col("itemid") == F.col("_item"))
+    rows = named_infusions(inputevents, codes)
     # Infusions that share their times move as one row; only their orders are counted apart.
     spans = (rows.select("hadm_id", "med_category", "starttime", F.greatest("starttime", "endtime").alias("endtime"), "orderid")
              .distinct())
@@ -69,6 +79,32 @@ def medication_courses(inputevents: DataFrame, codes: CodeMap, gap_seconds: int
                           "n_orders", hours_between("_previous_end", "start_time").alias("pause_hours"))
 
 
+def vasopressor_equivalents(inputevents: DataFrame, codes: CodeMap) -> DataFrame:
+    """Total vasopressor dose over time per hospitalization, as norepinephrine equivalents.
+
+    Every start and end of an infusion cuts time; one row per period in which at
+    least one infusion runs. Doses are added and taken away along the time line
+    in exact decimals, so nothing is left over when the last infusion stops.
+    """
+    factor = F.lit(None).cast("double")
+    for (medication, unit), value in NOREPINEPHRINE_FACTORS.items():
+        factor = F.when((F.col("med_category") == medication) & (F.col("rateuom") == unit), F.lit(value)).otherwise(factor)
+    rows = named_infusions(inputevents, codes).select(
+        "hadm_id", "orderid", "med_category", "starttime", "endtime", (F.col("rate") * factor).cast("decimal(38,18)").alias("_dose")).distinct()
+    rows = rows.where((F.col("_dose") > 0) & (F.col("endtime") > F.col("starttime")))
+    one = F.lit(1).cast("long")
+    changes = rows.select("hadm_id", F.inline(F.array(
+        F.struct(F.col("starttime").alias("period_start"), F.col("_dose").alias("_dose"), one.alias("_n")),
+        F.struct(F.col("endtime").alias("period_start"), (-F.col("_dose")).alias("_dose"), (-one).alias("_n")))))
+    changes = changes.groupBy("hadm_id", "period_start").agg(F.sum("_dose").cast("decimal(38,18)").alias("_dose"), F.sum("_n").alias("_n"))
+    keys, order, day = ["hadm_id"], ["period_start"], day_bucket("period_start")
+    changes = running(changes, keys, order, day, F.col("_dose"), "_total")
+    changes = running(changes, keys, order, day, F.col("_n"), "n_infusions")
+    periods = next_in_order(changes, keys, order, day, ["period_start"]).where(F.col("n_infusions") > 0)
+    return periods.select("hadm_id", "period_start", F.col("next_period_start").alias("period_end"),
+                          F.col("_total").cast("double").alias("dose"), "n_infusions")
+
+
 def ventilation_episodes(support: DataFrame) -> DataFrame:
     """Episodes of invasive ventilation from the respiratory-support table in local time
     (:func:`wardline.plans.respiratory.respiratory_support_local`).
@@ -126,6 +162,11 @@ def medication_courses_job(spark: SparkSession, root: str, gap_seconds: int = 0)
     return medication_courses(s.inputevents, CodeMap(s.code_map), gap_seconds)
 
 
+def vasopressor_equivalents_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return vasopressor_equivalents(s.inputevents, CodeMap(s.code_map))
+
+
 def ventilation_episodes_job(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return ventilation_episodes(respiratory_support_local(s.chartevents, s.procedureevents, CodeMap(s.code_map)))
