@@ -14,6 +14,8 @@ from wardline.session import scratch_path
 
 # Stands for a null document id inside the operators: sorts before every real id.
 NULL_ID = -(1 << 63)
+# Longer texts are learned from only where a label has fewer others than enough.
+ORDINARY_BYTES, ENOUGH_TEXTS = 20_000, 500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,8 +82,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, count: int, max_bytes: i
     ``labels`` holds ``doc_id`` and ``label``; rows with a null are left out, and so are
     empty texts. About ``count`` ids of each label are taken (all if there are
     fewer), by a hash of the id, so the same tables give the same sample. Of
-    these, each label keeps whole texts up to its share of ``max_bytes``: texts
-    of any length are learned from, and the first is kept even if it is longer.
+    these, each label keeps whole texts up to its share of ``max_bytes``, those of
+    ordinary length first. Longer ones, which hold much that the label does not
+    speak of, only fill up to ``ENOUGH_TEXTS``. The first is kept whatever its length.
     """
     labels = labels.select("doc_id", "label").dropna()
     sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
@@ -92,9 +95,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, count: int, max_bytes: i
     chosen = labels.where(place < share * (1 << 30)).limit(2 * count * len(sizes))
     texts = written(docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen), "doc_id")
                     .select("text", "label", place.alias("place"), F.monotonically_increasing_id().alias("row")), "sample")
-    order = Window.partitionBy("label").orderBy("place", "row")
-    kept = texts.select("row", F.row_number().over(order).alias("rank"), F.sum(F.octet_length("text")).over(order).alias("bytes")).where(
-        (F.col("bytes") <= max_bytes // len(sizes)) | (F.col("rank") == 1)).select("row")
+    size = F.octet_length("text")
+    order = Window.partitionBy("label").orderBy(size > ORDINARY_BYTES, "place", "row")
+    kept = texts.select("row", size.alias("size"), F.row_number().over(order).alias("rank"), F.sum(size).over(order).alias("bytes")).where(
+        (F.col("bytes") <= max_bytes // len(sizes)) & ((F.col("size") <= ORDINARY_BYTES) | (F.col("rank") <= ENOUGH_TEXTS))
+        | (F.col("rank") == 1)).select("row")
     return texts.join(F.broadcast(kept), "row").orderBy("label", "place", "row").select("text", "label").toArrow(), sizes
 
 
