@@ -16,7 +16,8 @@ from pyspark.sql.types import TimestampType
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "wardline" / "plans" / "sql"
 SOURCE_TABLES = ("patients", "admissions", "icustays", "transfers", "d_items", "d_labitems", "code_map",
-                 "chartevents", "labevents", "inputevents", "procedureevents")
+                 "chartevents", "labevents", "inputevents", "procedureevents", "d_items_added", "datetimeevents",
+                 "ingredientevents")
 
 
 def available_sql() -> dict[str, str]:

@@ -92,9 +92,9 @@ def _null_num() -> Column:
 
 # -- coma scale ---------------------------------------------------------------------
 
-def gcs_scores(chartevents: DataFrame, icustays: DataFrame, codes: CodeMap) -> DataFrame:
-    """Coma scale per stay and time: components carried one assessment back and
-    a total with defaults; four rows per assessment."""
+def coma_scores(chartevents: DataFrame, icustays: DataFrame, codes: CodeMap) -> DataFrame:
+    """Coma scale per stay and local time in one row: ``gcs_total`` with defaults and the
+    components, carried one assessment back."""
     rows = assessment_rows(chartevents, codes, [c[0] for c in GCS_COMPONENTS])
     verbal_value = F.when(F.col("value") == F.lit(GCS_INTUBATED_TEXT), F.lit(0.0)).otherwise(F.col("valuenum"))
     m, v, e = (F.max(F.when(F.col("_cat") == F.lit(src),
@@ -120,12 +120,17 @@ def gcs_scores(chartevents: DataFrame, icustays: DataFrame, codes: CodeMap) -> D
     stays = (icustays.where(F.col("hadm_id").isNotNull())
              .select(F.col("stay_id").alias("_s_stay"), F.col("hadm_id").alias("_s_hadm")).distinct())
     j = with_prev.join(stays, with_prev["stay_id"] == F.col("_s_stay"), "inner")
-    out_rows = [_row(F.lit("gcs"), F.lit("gcs_total"), total, _null_str(), _null_str())]
-    for src, out_name, out_cat, _d in GCS_COMPONENTS:
-        out_rows.append(_row(F.lit(out_name), F.lit(out_cat), reported[out_name], _null_str(), _null_str()))
-    res = j.select(id_text("_s_hadm").alias("hospitalization_id"),
-                   local_to_utc("charttime").alias("recorded_dttm"),
-                   F.inline(F.array(*out_rows)))
+    return j.select(F.col("_s_hadm").alias("hadm_id"), "charttime", total.alias("gcs_total"),
+                    *[value.alias(c) for c, value in reported.items()])
+
+
+def gcs_scores(chartevents: DataFrame, icustays: DataFrame, codes: CodeMap) -> DataFrame:
+    """The coma scale of :func:`coma_scores` as assessment rows: the total and three components each."""
+    out_rows = [_row(F.lit("gcs"), F.lit("gcs_total"), F.col("gcs_total"), _null_str(), _null_str())]
+    for _, out_name, out_cat, _ in GCS_COMPONENTS:
+        out_rows.append(_row(F.lit(out_name), F.lit(out_cat), F.col(out_name), _null_str(), _null_str()))
+    res = coma_scores(chartevents, icustays, codes).select(
+        id_text("hadm_id").alias("hospitalization_id"), local_to_utc("charttime").alias("recorded_dttm"), F.inline(F.array(*out_rows)))
     return conform(res, ASSESSMENT_ROWS_DDL)
 
 

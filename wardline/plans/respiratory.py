@@ -106,11 +106,16 @@ def pivot_respiratory(events: DataFrame) -> DataFrame:
     return events.groupBy("hadm_id", "time").agg(*aggs)
 
 
-def respiratory_support_local(chartevents: DataFrame, procedureevents: DataFrame, codes: CodeMap) -> DataFrame:
-    """The wide table keyed by hadm_id and local ``time`` (before UTC conversion)."""
+def respiratory_settings(chartevents: DataFrame, procedureevents: DataFrame, codes: CodeMap) -> DataFrame:
+    """Devices, modes and settings with their categories, one row per hadm_id and local ``time``."""
     wide = pivot_respiratory(respiratory_events(chartevents, procedureevents, codes))
     wide = codes.lookup(wide, strip_space(F.col(DEVICE)), "device", {"device_category": "category"})
-    wide = codes.lookup(wide, MODE, "mode", {"mode_category": "category"})
+    return codes.lookup(wide, MODE, "mode", {"mode_category": "category"})
+
+
+def respiratory_support_local(chartevents: DataFrame, procedureevents: DataFrame, codes: CodeMap) -> DataFrame:
+    """The wide table keyed by hadm_id and local ``time`` (before UTC conversion)."""
+    wide = respiratory_settings(chartevents, procedureevents, codes)
     marks = (strip_space(F.col(DEVICE)).isin(*TRACHEOSTOMY_DEVICES) | (F.col("_trach_value") == 1))
     wide = sticky_flag(wide.withColumn("_marks", F.coalesce(marks, F.lit(False))),
                        ["hadm_id"], "time", F.col("_marks"), TRACHEOSTOMY)

@@ -53,12 +53,23 @@ SOURCE_DDL: dict[str, str] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_DDL)
 
+# Delivered apart from the source tables, and read by the item catalogue only.
+SUPPLEMENT_DDL: dict[str, str] = {
+    "d_items_added": SOURCE_DDL["d_items"],
+    "datetimeevents": "subject_id BIGINT, hadm_id BIGINT, stay_id BIGINT, itemid BIGINT, charttime TIMESTAMP_NTZ, "
+                      "storetime TIMESTAMP_NTZ, value TIMESTAMP_NTZ, valueuom STRING",
+    "ingredientevents": "orderid BIGINT, linkorderid BIGINT, subject_id BIGINT, hadm_id BIGINT, stay_id BIGINT, "
+                        "itemid BIGINT, starttime TIMESTAMP_NTZ, endtime TIMESTAMP_NTZ, storetime TIMESTAMP_NTZ, "
+                        "amount DOUBLE, amountuom STRING, rate DOUBLE, rateuom STRING, statusdescription STRING",
+}
+TABLE_DDL = SOURCE_DDL | SUPPLEMENT_DDL
+
 
 def source_schema(name: str) -> StructType:
     """The declared ``StructType`` of a source table."""
-    if name not in SOURCE_DDL:
+    if name not in TABLE_DDL:
         raise KeyError(f"unknown source table: {name}")
-    return StructType.fromDDL(SOURCE_DDL[name])
+    return StructType.fromDDL(TABLE_DDL[name])
 
 
 def table_path(root: str, name: str) -> str:
@@ -163,6 +174,6 @@ class Sources:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_DDL:
+        if name in TABLE_DDL:
             return self.table(name)
         raise AttributeError(name)

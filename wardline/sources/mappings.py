@@ -125,6 +125,13 @@ class CodeMap:
             return sorted(int(r["itemid"]) for r in self.item_rows(name, where).select("itemid").distinct().collect())
         return sorted({int(r["itemid"]) for r in self._rows_where(self._cond(name, "itemid", where))})
 
+    def events_named(self, events: DataFrame, name: str, categories: Iterable[str]) -> DataFrame:
+        """Events of the items that a sheet lists under one of ``categories``, by a filter that reaches the scan.
+
+        Narrows the input of a builder of which only some categories are needed.
+        """
+        return events.where(F.col("itemid").isin(self.item_ids(name, F.col("category").isin(list(categories)))))
+
     def latest_items(self, name: str, where: Column | None = None) -> DataFrame:
         """Per item id of a sheet the latest row (after ``where``), ready to broadcast."""
         if self.small:
