@@ -1,7 +1,9 @@
 """The shuffle is a permutation at every size, and shards are even, gapless and reproducible."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +39,15 @@ def test_written_shards_and_empty_tables(spark, scratch):
     back = spark.read.parquet(f"{scratch}/shards")
     assert sorted(r["doc_id"] for r in back.collect()) == list(range(100)) and back.select("shard").distinct().count() == 8
     assert sharded(table.limit(0), ["doc_id"]).collect() == []
+
+
+def test_one_shard_may_take_many_files(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_shards(spark.range(1000).withColumnRenamed("id", "doc_id"), f"{scratch}/shards", ["doc_id"], 2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for shard in (0, 1):
+        files = sorted(Path(f"{scratch}/shards/shard={shard}").glob("*.parquet"))
+        assert len(files) > 1
+        assert [slot for f in files for slot in pq.ParquetFile(f).read(["slot"])["slot"].to_pylist()] == list(range(500))

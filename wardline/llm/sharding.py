@@ -88,9 +88,13 @@ def sharded(df: DataFrame, order: Sequence[str], shards: int = SHARDS, seed: int
 
 
 def write_shards(df: DataFrame, folder: str, order: Sequence[str], shards: int = SHARDS, seed: int = 1) -> None:
-    """Write ``df`` as one folder of Parquet files per shard, rows in the order of their slots."""
+    """Write ``df`` as one folder of Parquet files per shard, rows in the order of their slots.
+
+    Tasks take ranges of slots, so a shard may be larger than one task holds; its
+    files, read in the order of their names, give the slots in order.
+    """
     rows = sharded(df, order, shards, seed)
-    rows.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def shards_job(spark: SparkSession, root: str) -> DataFrame:
