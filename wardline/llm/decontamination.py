@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import read_table
+from wardline.llm.corpus import read_table, written
 from wardline.llm.textbatch import folded, runs, slices, text_bytes
 
 SIMILARITY = 0.8
@@ -304,7 +304,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     items = items.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = (_search(docs, items.where(block == b).collect(), similarity, schema) for b in range(blocks))
+    # Written block by block, so that the driver holds the items and the index of one block only.
+    found = (written(_search(docs, items.where(block == b).collect(), similarity, schema), "leaks") for b in range(blocks))
     return reduce(DataFrame.unionByName, found)
 
 
